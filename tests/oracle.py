@@ -76,8 +76,9 @@ def same_multiset(left: list[tuple], right: list[tuple], rel: float = 1e-9) -> t
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
-    rows = df.collect()
-    return df.columns, [tuple(r) for r in rows]
+    """Rows through Arrow: fast for wide results, and NULL stays distinct from NaN."""
+    table = df.toArrow()
+    return df.columns, [tuple(r.values()) for r in table.to_pylist()]
 
 
 def compare(df, folder: str, sql: str, rel: float = 1e-9) -> tuple[bool, str]:
