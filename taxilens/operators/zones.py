@@ -42,13 +42,20 @@ class ZoneLookup:
     zones: DataFrame
     rows: int | None
     broadcast: bool
+    unique_ids: bool | None = None
 
     @classmethod
     def of(cls, zones: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> "ZoneLookup":
-        """Check the dimension's size with one bounded count (it reads at most ``row_limit + 1`` rows)."""
-        seen = zones.limit(row_limit + 1).count()
-        fits = seen <= row_limit
-        return cls(zones, seen if fits else None, fits)
+        """Check the dimension's size and id uniqueness in one bounded job.
+
+        The job reads at most ``row_limit + 1`` rows. Over the limit, neither the row count nor
+        uniqueness is known, and the dimension is joined without a broadcast.
+        """
+        head = zones.limit(row_limit + 1).agg(F.count(F.lit(1)).alias("n"), F.count_distinct("LocationID").alias("ids"))
+        seen, ids = head.first()
+        if seen > row_limit:
+            return cls(zones, None, False, None)
+        return cls(zones, seen, True, ids == seen)
 
     def dimension(self, role: str, columns=None) -> DataFrame:
         dim = zone_roles(self.zones, role)

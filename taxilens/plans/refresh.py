@@ -101,8 +101,9 @@ def full_refresh(
     """
     trips_df = read_trips(spark, trips) if isinstance(trips, str) else trips
     zones_df = read_zones(spark, zones) if isinstance(zones, str) else zones
-    Z.require_unique_zone_ids(zones_df)
     lookup = Z.ZoneLookup.of(zones_df)
+    if not lookup.unique_ids:
+        Z.require_unique_zone_ids(zones_df)
 
     funnel = Observation("refresh_counts")
     valid = R.all_of(R.VALIDITY_RULES, raw=True)
