@@ -85,3 +85,13 @@ RAW_EXPRESSIONS = {
     DURATION: lambda: duration_minutes(),
     FARE_PER_MILE: lambda: fare_per_mile(),
 }
+
+
+def wall_clock(value) -> Column:
+    """A ``timestamp_ntz`` literal for a naive datetime (or an ISO string), independent of any time zone.
+
+    Going through text keeps the wall-clock value exactly; a Python datetime literal would be read
+    in the local zone and converted in the session zone first.
+    """
+    text = value if isinstance(value, str) else value.isoformat(sep=" ")
+    return F.lit(text).cast("timestamp_ntz")

@@ -36,7 +36,7 @@ def demand_forecast(kept: DataFrame, month_start: dt.date, month_end: dt.date, t
     target = target or month_end
     days = month_days(month_start, month_end)
     same_weekday = [d for d in days if d.weekday() == target.weekday()]
-    lo, hi = F.lit(month_start).cast("timestamp_ntz"), F.lit(month_end).cast("timestamp_ntz")
+    lo, hi = C.wall_clock(month_start.isoformat()), C.wall_clock(month_end.isoformat())
     history = kept.where((F.col(C.PICKUP) >= lo) & (F.col(C.PICKUP) < hi))
     is_same = C.pickup_date().isin(same_weekday)
     return history.groupBy(C.PICKUP_ZONE_ID, C.PICKUP_HOUR).agg(

@@ -149,3 +149,32 @@ def airport_trip_stats(kept: DataFrame, lookup: ZoneLookup, service_zone: str =
     airports = F.broadcast(airports) if lookup.broadcast else airports
     joined = by_direction.join(airports, by_direction["zone_id"] == airports["airport_id"], "inner")
     return joined.select("zone_id", "direction", "zone_name", "trips", "avg_fare", "avg_duration")
+
+
+def speed_by_hour(kept: DataFrame) -> DataFrame:
+    """Mean trip speed in miles per hour per pickup hour: a congestion profile of the day.
+
+    ``avg_mph`` is the mean of each trip's own speed; ``pooled_mph`` is total miles over total
+    hours, which weighs long trips more.
+    """
+    mph = F.col(C.DISTANCE) / (F.col(C.DURATION) / 60)
+    return kept.groupBy(C.PICKUP_HOUR).agg(
+        _count(),
+        F.avg(mph).alias("avg_mph"),
+        (F.sum(C.DISTANCE) / (F.sum(C.DURATION) / 60)).alias("pooled_mph"),
+    )
+
+
+def borough_flows(enriched: DataFrame) -> DataFrame:
+    """Kept trips and fare revenue per (pickup borough, dropoff borough); NULL for zone misses."""
+    return enriched.groupBy("pickup_borough", "dropoff_borough").agg(_count(), F.sum(C.FARE).alias("total_fare"))
+
+
+def tip_rate_by_borough(with_borough: DataFrame, card_payment: int = 1) -> DataFrame:
+    """Card-paid kept trips per pickup borough: tips over fares (tips are recorded for cards only)."""
+    card = with_borough.where(F.col("payment_type") == card_payment)
+    return card.groupBy("pickup_borough").agg(
+        _count("card_trips"),
+        F.sum(F.coalesce(F.col("tip_amount"), F.lit(0.0))).alias("total_tip"),
+        F.sum(C.FARE).alias("total_fare"),
+    ).withColumn("tip_rate", F.col("total_tip") / F.col("total_fare"))

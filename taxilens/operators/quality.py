@@ -88,10 +88,20 @@ def out_of_month_trips(kept: DataFrame, month: str) -> DataFrame:
     """Per pickup date outside ``month``: kept trips and their fare total."""
     start, end = month_bounds(month)
     pickup = F.col(C.PICKUP)
-    lo = F.lit(start).cast("timestamp_ntz")
-    hi = F.lit(end).cast("timestamp_ntz")
+    lo, hi = C.wall_clock(start), C.wall_clock(end)
     return (
         kept.where((pickup < lo) | (pickup >= hi))
         .groupBy(C.pickup_date().alias(C.PICKUP_DATE))
         .agg(F.count(F.lit(1)).alias("trip_count"), F.sum(C.FARE).alias("total_fare"))
     )
+
+
+def rejection_rate_by_vendor(trips: DataFrame) -> DataFrame:
+    """Per meter vendor: rows, rows dropped by the cleaning, and the dropped share.
+
+    A data-quality view of the meter feeds, computed in the same single aggregation pass.
+    """
+    kept = R.all_of(R.ALL_RULES, raw=True)
+    return trips.groupBy("VendorID").agg(
+        F.count(F.lit(1)).alias("trips"), F.count_if(~kept).alias("rejected")
+    ).withColumn("rejected_share", F.col("rejected") / F.col("trips"))

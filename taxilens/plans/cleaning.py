@@ -228,3 +228,14 @@ def required_columns_check(spark: SparkSession, tables: str) -> DataFrame:
     trips = TableFolder(spark, tables).table("trips")
     return check_columns(spark, trips)
 
+
+
+def vendor_rejection_rates(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.rejection_rate_by_vendor(_trips(spark, tables))
+
+
+VENDOR_REJECTION_RATES_SQL = f"""WITH {S.DERIVED_TRIPS_CTE}
+SELECT VendorID, count(*) AS trips,
+       count(*) FILTER (WHERE NOT coalesce({S.VALID_PREDICATE_SQL} AND {S.KEPT_PREDICATE_SQL}, false)) AS rejected,
+       count(*) FILTER (WHERE NOT coalesce({S.VALID_PREDICATE_SQL} AND {S.KEPT_PREDICATE_SQL}, false)) / count(*) AS rejected_share
+FROM derived GROUP BY VendorID"""

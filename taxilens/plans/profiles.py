@@ -158,3 +158,34 @@ legs AS (SELECT PULocationID AS zone_id, 'from' AS direction, fare_amount, trip_
 SELECT a.zone_id, l.direction, a.zone_name, count(*) AS trips, avg(fare_amount) AS avg_fare,
        avg(trip_duration_minutes) AS avg_duration
 FROM legs l JOIN a ON l.zone_id = a.zone_id GROUP BY 1, 2, 3"""
+
+
+def speed_by_hour(spark: SparkSession, tables: str) -> DataFrame:
+    return P.speed_by_hour(_kept(spark, tables))
+
+
+SPEED_BY_HOUR_SQL = f"""WITH {S.KEPT_TRIPS_CTE}
+SELECT pickup_hour, count(*) AS trip_count, avg(trip_distance / (trip_duration_minutes / 60)) AS avg_mph,
+       sum(trip_distance) / (sum(trip_duration_minutes) / 60) AS pooled_mph
+FROM kept GROUP BY pickup_hour"""
+
+
+def borough_flows(spark: SparkSession, tables: str) -> DataFrame:
+    kept, lookup = _kept_and_lookup(spark, tables)
+    return P.borough_flows(Z.enrich(kept, lookup))
+
+
+BOROUGH_FLOWS_SQL = f"""WITH {S.ENRICHED_TRIPS_CTE}
+SELECT pickup_borough, dropoff_borough, count(*) AS trip_count, sum(fare_amount) AS total_fare
+FROM enriched GROUP BY 1, 2"""
+
+
+def tip_rate_by_borough(spark: SparkSession, tables: str) -> DataFrame:
+    kept, lookup = _kept_and_lookup(spark, tables)
+    return P.tip_rate_by_borough(Z.attach_pickup_borough(kept, lookup))
+
+
+TIP_RATE_BY_BOROUGH_SQL = f"""WITH {S.KEPT_WITH_BOROUGH_CTE}
+SELECT pickup_borough, count(*) AS card_trips, sum(coalesce(tip_amount, 0)) AS total_tip, sum(fare_amount) AS total_fare,
+       sum(coalesce(tip_amount, 0)) / sum(fare_amount) AS tip_rate
+FROM kb WHERE payment_type = 1 GROUP BY pickup_borough"""

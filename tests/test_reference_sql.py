@@ -38,3 +38,17 @@ def test_small_scale(spark, small, job, sql):
 def test_odd_tables(spark, odd, job, sql):
     ok, msg = oracle.compare(job(spark, odd), odd, sql)
     assert ok, msg
+
+
+ZONE_SENSITIVE = ("trip_duration", "pickup_hour", "pickup_day_of_week", "out_of_month_trips", "daily_trip_counts", "hourly_share_of_day", "clean_trips")
+
+
+@pytest.mark.parametrize("job,sql", [j for j in JOBS if j.id.split(".")[-1] in ZONE_SENSITIVE])
+def test_results_do_not_depend_on_the_session_time_zone(spark, odd, job, sql):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        ok, msg = oracle.compare(job(spark, odd), odd, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert ok, msg
