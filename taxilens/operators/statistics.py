@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxilens.functions import columns as C
+from taxilens.operators.joins import small_side
 
 def approx_fare_quantiles(with_borough: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of fare per pickup borough.
@@ -90,13 +91,13 @@ def fare_anomaly_scores(kept: DataFrame, trip_columns: list[str], threshold: flo
     """Kept trips whose fare per mile is more than ``threshold`` standard deviations from the mean
     of their pickup zone (population deviation; zones with no spread give no rows).
 
-    Zone statistics are one small aggregate, joined back on the zone id. Adaptive execution plans
-    that join as a broadcast once it sees the aggregate's real size, so the trips are not shuffled
-    by zone, and a busy zone does not become one oversized task.
+    Zone statistics are one aggregate (one row per zone id), computed once, checked for size and
+    broadcast back to the trips, so the trips are never shuffled by zone and a busy zone does not
+    become one oversized task.
     """
     stats = kept.groupBy(C.PICKUP_ZONE_ID).agg(
         F.avg(C.FARE_PER_MILE).alias("zone_mean"), F.stddev_pop(C.FARE_PER_MILE).alias("zone_sd")
     ).where(F.col("zone_sd") > 0)
-    joined = kept.join(stats, C.PICKUP_ZONE_ID, "inner")
+    joined = kept.join(small_side(stats), C.PICKUP_ZONE_ID, "inner")
     z = (F.col(C.FARE_PER_MILE) - F.col("zone_mean")) / F.col("zone_sd")
     return joined.select(*trip_columns, C.FARE_PER_MILE, z.alias("z")).where(F.abs(F.col("z")) > threshold)

@@ -59,3 +59,12 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run of one job."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/taxilens/{purpose}/{uuid.uuid4().hex}"
+
+
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and its parents) on its file system if it does not exist yet."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        fs.mkdirs(hpath)
