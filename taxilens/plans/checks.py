@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from taxilens.operators import audit as A
 from taxilens.plans import refresh as RF
 from taxilens.session import run_folder
-from taxilens.sources.listing import list_files
+from taxilens.sources.listing import list_files, local_path
 from taxilens.sources.tables import TableFolder
 
 # The output folder a listing of the lake describes.
@@ -125,7 +125,7 @@ def checked_run(
         result = RF.full_refresh(spark, trips, zones, output_root)
         audit = RF.audit_outputs(spark, output_root)
         RF.require_complete_outputs(audit)
-        summary = A.output_summary(spark, list_files(spark, output_root), output_root, run_id, run_date)
+        summary = A.output_summary(spark, list_files(spark, output_root), local_path(output_root), run_id, run_date)
         summary.collect()
     return CheckedRun(audit, summary, result.counts)
 

@@ -8,19 +8,31 @@ across tasks, so it copes with folders of millions of files.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LISTING_COLUMNS = ("path", "modificationTime", "length")
+LOCAL_SCHEME = "^file:(//)?(?=/)"
+
+
+def local_path(path: str) -> str:
+    """A local ``file:`` URI as a plain path; other URIs unchanged."""
+    return re.sub(LOCAL_SCHEME, "", path)
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below ``root``, recursively. Hidden and underscore files are listed too."""
+    """Every data file below ``root``, recursively, as (path, modificationTime, length).
+
+    Spark's file listing skips names starting with '.' or '_'. Local paths are given without the
+    ``file:`` scheme, like ``local_path``.
+    """
     return (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(root)
-        .select(F.regexp_replace("path", "^file:", "").alias("path"), "modificationTime", "length")
+        .select(F.regexp_replace("path", LOCAL_SCHEME, "").alias("path"), "modificationTime", "length")
     )
 
 

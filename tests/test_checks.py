@@ -98,9 +98,10 @@ def test_checked_run_stops_before_writing(spark, scratch, small, listing, expect
     assert not os.path.exists(os.path.join(scratch, "processed_trips"))
 
 
-def test_checked_run_audits_and_summarises(spark, scratch, small, listing, expected):
+@pytest.mark.parametrize("scheme", ["", "file:"])
+def test_checked_run_audits_and_summarises(spark, scratch, small, listing, expected, scheme):
     run = checks.checked_run(
-        spark, small + "/trips.parquet", small + "/zones.parquet", scratch, expected, listing, inputs_needed=("trips", "zones")
+        spark, small + "/trips.parquet", small + "/zones.parquet", scheme + scratch, expected, listing, inputs_needed=("trips", "zones")
     )
     audit = {r.dataset: r for r in run.audit.collect()}
     assert all(r.present for r in audit.values())
