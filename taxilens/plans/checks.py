@@ -147,3 +147,6 @@ def scheduled_checked_run(spark: SparkSession, tables: str) -> DataFrame:
         inputs_needed=REFRESH_INPUTS,
     )
     return run.audit
+
+
+SCHEDULED_CHECKED_RUN_SQL = RF.OUTPUT_AUDIT_SQL

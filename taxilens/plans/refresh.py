@@ -24,6 +24,7 @@ from taxilens.operators import cleaning as clean
 from taxilens.operators import reports as rep
 from taxilens.operators import zones as Z
 from taxilens.operators.audit import OUTPUT_DATASETS
+from taxilens.plans import sql as S
 from taxilens.session import run_folder
 from taxilens.sinks.writers import data_file_counts, write_dataset
 from taxilens.sources.tables import TableFolder
@@ -319,3 +320,46 @@ def refresh_idempotence(spark: SparkSession, tables: str) -> DataFrame:
     second = dataset_fingerprints(spark, refresh_tables(spark, tables, root).paths)
     rows = [(n, first[n][0], second[n][0], first[n] == second[n]) for n in OUTPUT_DATASETS]
     return spark.createDataFrame(rows, "dataset string, rows_first bigint, rows_second bigint, same_rows boolean")
+
+
+# ---- reference SQL ---------------------------------------------------------------------------
+
+WRITE_DETAIL_SQL = f"WITH {S.ENRICHED_TRIPS_CTE} SELECT {S.ENRICHED_COLUMNS} FROM enriched"
+
+_DATASET_ROWS_CTE = f"""{S.KEPT_WITH_BOROUGH_CTE},
+sizes AS (
+    SELECT 'processed_trips' AS dataset, 0 AS ord, count(*) AS row_count, count(*) AS trips_covered FROM kb
+    UNION ALL SELECT 'borough_stats', 1, count(DISTINCT pickup_borough) + max(CASE WHEN pickup_borough IS NULL THEN 1 ELSE 0 END), count(*) FROM kb
+    UNION ALL SELECT 'hourly_stats', 2, count(DISTINCT pickup_hour), count(*) FROM kb
+    UNION ALL SELECT 'weekend_stats', 3, count(DISTINCT is_weekend), count(*) FROM kb
+)"""
+
+WRITE_REPORTS_SQL = f"""WITH {_DATASET_ROWS_CTE}
+SELECT dataset, CAST(row_count AS BIGINT) AS row_count, CAST(trips_covered AS BIGINT) AS trips_covered
+FROM sizes WHERE dataset <> 'processed_trips'"""
+
+WRITE_SINGLE_FILE_SQL = f"""WITH {_DATASET_ROWS_CTE}
+SELECT dataset, CAST(1 AS BIGINT) AS data_files, CAST(row_count AS BIGINT) AS row_count
+FROM sizes WHERE dataset <> 'processed_trips'"""
+
+OUTPUT_AUDIT_SQL = f"""WITH {_DATASET_ROWS_CTE}
+SELECT dataset, true AS present, CAST(row_count AS BIGINT) AS row_count, CAST(trips_covered AS BIGINT) AS trips_covered
+FROM sizes"""
+
+REFRESH_IDEMPOTENCE_SQL = f"""WITH {_DATASET_ROWS_CTE}
+SELECT dataset, CAST(row_count AS BIGINT) AS rows_first, CAST(row_count AS BIGINT) AS rows_second, true AS same_rows
+FROM sizes"""
+
+PARTITIONED_DETAIL_BY_DATE_SQL = f"""WITH {S.KEPT_TRIPS_CTE}
+SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, count(*) AS trip_count, sum(fare_amount) AS total_fare
+FROM kept GROUP BY 1"""
+
+OVERWRITE_PARTITIONS_SQL = f"""WITH {S.KEPT_TRIPS_CTE},
+d AS (SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, PULocationID FROM kept),
+rewritten AS (
+    SELECT DISTINCT pickup_date FROM d
+    WHERE pickup_date BETWEEN DATE '{REWRITE_FIRST_DATE}' AND DATE '{REWRITE_LAST_DATE}' AND PULocationID = {REWRITE_ZONE}
+)
+SELECT pickup_date, count(*) AS trip_count FROM d
+WHERE pickup_date NOT IN (SELECT pickup_date FROM rewritten) OR PULocationID = {REWRITE_ZONE}
+GROUP BY 1"""

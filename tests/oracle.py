@@ -81,9 +81,37 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r.values()) for r in table.to_pylist()]
 
 
+def _connection(folder: str):
+    con = duckdb.connect()
+    for t in TABLES:
+        path = os.path.join(folder, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
 def compare(df, folder: str, sql: str, rel: float = 1e-9) -> tuple[bool, str]:
-    s_cols, s_rows = spark_rows(df)
-    d_cols, d_rows = duckdb_rows(folder, sql)
-    if s_cols != d_cols:
-        return False, f"columns differ: {s_cols} vs {d_cols}"
+    """Same columns and the same multiset of rows; doubles may differ by ``rel``.
+
+    Exact equality is tested first inside DuckDB (EXCEPT ALL both ways over the Arrow result);
+    only when that finds a difference are rows compared one by one with the tolerance.
+    """
+    table = df.toArrow()
+    con = _connection(folder)
+    con.execute(f"CREATE TEMP TABLE expected AS {sql}")
+    d_cols = [r[0] for r in con.execute("DESCRIBE expected").fetchall()]
+    if list(df.columns) != d_cols:
+        return False, f"columns differ: {df.columns} vs {d_cols}"
+    con.register("actual", table)
+    counts = con.execute(
+        "SELECT (SELECT count(*) FROM actual), (SELECT count(*) FROM expected), "
+        "(SELECT count(*) FROM (SELECT * FROM actual EXCEPT ALL SELECT * FROM expected)), "
+        "(SELECT count(*) FROM (SELECT * FROM expected EXCEPT ALL SELECT * FROM actual))"
+    ).fetchall()[0]
+    if counts[0] != counts[1]:
+        return False, f"row counts differ: {counts[0]} vs {counts[1]}"
+    if counts[2] == 0 and counts[3] == 0:
+        return True, ""
+    s_rows = [tuple(r.values()) for r in table.to_pylist()]
+    d_rows = con.execute("SELECT * FROM expected").fetchall()
     return same_multiset(s_rows, d_rows, rel)

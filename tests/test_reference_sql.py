@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 
 import oracle
-from taxilens.plans import checks, cleaning, profiles, reports, statistics, streams, zones
+from taxilens.plans import checks, cleaning, profiles, refresh, reports, statistics, streams, zones
 
-MODULES = (cleaning, zones, reports, profiles, statistics, checks, streams)
+MODULES = (cleaning, zones, reports, profiles, statistics, checks, streams, refresh)
 
 
 def jobs_with_sql():
