@@ -106,16 +106,18 @@ def full_refresh(
     if not lookup.unique_ids:
         Z.require_unique_zone_ids(zones_df)
 
+    # The counts are observed in the last stage of the write job (after any widening shuffle), where
+    # Spark applies each task's metrics once even when tasks or earlier stages are re-run.
     funnel = Observation("refresh_counts")
     valid = R.all_of(R.VALIDITY_RULES, raw=True)
     kept = valid & R.all_of(R.DERIVED_RULES, raw=True)
-    observed = trips_df.observe(
+    observed = spread(trips_df).observe(
         funnel,
         F.count(F.lit(1)).alias("trips_loaded"),
         F.count_if(valid).alias("trips_valid"),
         F.count_if(kept).alias("trips_kept"),
     )
-    detail = spread(enriched_detail(observed, lookup))
+    detail = enriched_detail(observed, lookup)
     paths = dataset_paths(output_root)
     if partition_by_date:
         write_dataset(detail.withColumn(C.PICKUP_DATE, C.pickup_date()), paths["processed_trips"], partition_by=[C.PICKUP_DATE])
@@ -273,6 +275,12 @@ def overwrite_partitions(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(path).groupBy(C.PICKUP_DATE).agg(F.count(F.lit(1)).alias("trip_count"))
 
 
+def pipeline_end_to_end(spark: SparkSession, tables: str) -> DataFrame:
+    """The whole refresh of a table folder (detail and three reports written); returns the detail."""
+    result = refresh_tables(spark, tables)
+    return spark.read.parquet(result.paths["processed_trips"])
+
+
 def output_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Refresh, read the four datasets back and check them; raises when one is absent or short."""
     result = refresh_tables(spark, tables)
@@ -325,6 +333,7 @@ def refresh_idempotence(spark: SparkSession, tables: str) -> DataFrame:
 # ---- reference SQL ---------------------------------------------------------------------------
 
 WRITE_DETAIL_SQL = f"WITH {S.ENRICHED_TRIPS_CTE} SELECT {S.ENRICHED_COLUMNS} FROM enriched"
+PIPELINE_END_TO_END_SQL = WRITE_DETAIL_SQL
 
 _DATASET_ROWS_CTE = f"""{S.KEPT_WITH_BOROUGH_CTE},
 sizes AS (
