@@ -178,3 +178,14 @@ def tip_rate_by_borough(with_borough: DataFrame, card_payment: int = 1) -> DataF
         F.sum(F.coalesce(F.col("tip_amount"), F.lit(0.0))).alias("total_tip"),
         F.sum(C.FARE).alias("total_fare"),
     ).withColumn("tip_rate", F.col("total_tip") / F.col("total_fare"))
+
+
+def rate_code_mix(kept: DataFrame) -> DataFrame:
+    """Per rate code (NULL its own group): kept trips, their share, mean fare, distance and fare per mile."""
+    agg = kept.groupBy("RatecodeID").agg(
+        _count("trips"),
+        F.avg(C.FARE).alias("avg_fare"),
+        F.avg(C.DISTANCE).alias("avg_distance"),
+        F.avg(C.FARE_PER_MILE).alias("avg_fare_per_mile"),
+    )
+    return share_of_total(agg, "trips")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxilens.functions import columns as C
@@ -105,3 +105,33 @@ def rejection_rate_by_vendor(trips: DataFrame) -> DataFrame:
     return trips.groupBy("VendorID").agg(
         F.count(F.lit(1)).alias("trips"), F.count_if(~kept).alias("rejected")
     ).withColumn("rejected_share", F.col("rejected") / F.col("trips"))
+
+
+# The charges that make up a meter's total amount, in the order they are added.
+CHARGE_COLUMNS = (
+    "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "congestion_surcharge", "Airport_fee",
+)
+
+
+def charge_total_gap() -> Column:
+    """total_amount minus the sum of its charges (a missing charge counts as 0)."""
+    total = None
+    for c in CHARGE_COLUMNS:
+        term = F.coalesce(F.col(c), F.lit(0.0))
+        total = term if total is None else total + term
+    return F.col("total_amount") - total
+
+
+def charge_total_mismatches(trips: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Per meter vendor: rows whose total differs from the sum of its charges by more than half a cent.
+
+    Amounts are in cents, so any real gap is at least 0.01; the tolerance only absorbs the rounding
+    noise of adding doubles. Runs over every row as exported, before cleaning.
+    """
+    gap = charge_total_gap()
+    off = F.coalesce(F.abs(gap) > tolerance, F.lit(True))
+    return trips.groupBy("VendorID").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(off).alias("mismatched"),
+        F.sum(F.when(off, F.abs(gap))).alias("total_gap"),
+    ).withColumn("mismatched_share", F.col("mismatched") / F.col("trips"))

@@ -239,3 +239,15 @@ SELECT VendorID, count(*) AS trips,
        count(*) FILTER (WHERE NOT coalesce({S.VALID_PREDICATE_SQL} AND {S.KEPT_PREDICATE_SQL}, false)) AS rejected,
        count(*) FILTER (WHERE NOT coalesce({S.VALID_PREDICATE_SQL} AND {S.KEPT_PREDICATE_SQL}, false)) / count(*) AS rejected_share
 FROM derived GROUP BY VendorID"""
+
+
+def charge_total_mismatches(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.charge_total_mismatches(_trips(spark, tables))
+
+
+_CHARGE_SUM_SQL = " + ".join(f"coalesce({c}, 0)" for c in quality.CHARGE_COLUMNS)
+CHARGE_TOTAL_MISMATCHES_SQL = f"""WITH g AS (SELECT VendorID, total_amount - ({_CHARGE_SUM_SQL}) AS gap FROM trips),
+f AS (SELECT VendorID, gap, coalesce(abs(gap) > 0.005, true) AS off FROM g)
+SELECT VendorID, count(*) AS trips, count(*) FILTER (WHERE off) AS mismatched,
+       sum(CASE WHEN off THEN abs(gap) END) AS total_gap, count(*) FILTER (WHERE off) / count(*) AS mismatched_share
+FROM f GROUP BY VendorID"""

@@ -189,3 +189,13 @@ TIP_RATE_BY_BOROUGH_SQL = f"""WITH {S.KEPT_WITH_BOROUGH_CTE}
 SELECT pickup_borough, count(*) AS card_trips, sum(coalesce(tip_amount, 0)) AS total_tip, sum(fare_amount) AS total_fare,
        sum(coalesce(tip_amount, 0)) / sum(fare_amount) AS tip_rate
 FROM kb WHERE payment_type = 1 GROUP BY pickup_borough"""
+
+
+def rate_code_mix(spark: SparkSession, tables: str) -> DataFrame:
+    return P.rate_code_mix(_kept(spark, tables))
+
+
+RATE_CODE_MIX_SQL = f"""WITH {S.KEPT_TRIPS_CTE},
+r AS (SELECT RatecodeID, count(*) AS trips, avg(fare_amount) AS avg_fare, avg(trip_distance) AS avg_distance,
+             avg(fare_per_mile) AS avg_fare_per_mile FROM kept GROUP BY RatecodeID)
+SELECT *, trips / sum(trips) OVER () AS share FROM r"""
