@@ -90,6 +90,19 @@ def _connection(folder: str):
     return con
 
 
+DUCKDB_TYPES = {
+    "BIGINT": "bigint",
+    "INTEGER": "int",
+    "DOUBLE": "double",
+    "VARCHAR": "string",
+    "BOOLEAN": "boolean",
+    "DATE": "date",
+    "TIMESTAMP": "timestamp_ntz",
+    "VARCHAR[]": "array<string>",
+    "BIGINT[]": "array<bigint>",
+}
+
+
 def compare(df, folder: str, sql: str, rel: float = 1e-9) -> tuple[bool, str]:
     """Same columns and the same multiset of rows; doubles may differ by ``rel``.
 
@@ -99,9 +112,14 @@ def compare(df, folder: str, sql: str, rel: float = 1e-9) -> tuple[bool, str]:
     table = df.toArrow()
     con = _connection(folder)
     con.execute(f"CREATE TEMP TABLE expected AS {sql}")
-    d_cols = [r[0] for r in con.execute("DESCRIBE expected").fetchall()]
+    described = con.execute("DESCRIBE expected").fetchall()
+    d_cols = [r[0] for r in described]
     if list(df.columns) != d_cols:
         return False, f"columns differ: {df.columns} vs {d_cols}"
+    d_types = [DUCKDB_TYPES.get(r[1], r[1]) for r in described]
+    s_types = [t for _, t in df.dtypes]
+    if s_types != d_types:
+        return False, f"types differ: {list(zip(d_cols, s_types, d_types))}"
     con.register("actual", table)
     counts = con.execute(
         "SELECT (SELECT count(*) FROM actual), (SELECT count(*) FROM expected), "
