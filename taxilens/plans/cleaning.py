@@ -251,3 +251,25 @@ f AS (SELECT VendorID, gap, coalesce(abs(gap) > 0.005, true) AS off FROM g)
 SELECT VendorID, count(*) AS trips, count(*) FILTER (WHERE off) AS mismatched,
        sum(CASE WHEN off THEN abs(gap) END) AS total_gap, count(*) FILTER (WHERE off) / count(*) AS mismatched_share
 FROM f GROUP BY VendorID"""
+
+
+REQUIRED_COLUMNS_CHECK_SQL = """WITH req(column_name, kind, ord) AS (
+    VALUES ('tpep_pickup_datetime', 'timestamp', 1), ('tpep_dropoff_datetime', 'timestamp', 2),
+           ('passenger_count', 'numeric', 3), ('trip_distance', 'numeric', 4), ('fare_amount', 'numeric', 5),
+           ('PULocationID', 'integer', 6), ('DOLocationID', 'integer', 7)
+),
+cols AS (
+    SELECT column_name,
+           CASE data_type WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+                WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'SMALLINT' THEN 'smallint'
+                WHEN 'TINYINT' THEN 'tinyint' WHEN 'DOUBLE' THEN 'double' WHEN 'FLOAT' THEN 'float'
+                WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' ELSE lower(data_type) END AS data_type
+    FROM information_schema.columns WHERE table_name = 'trips'
+)
+SELECT r.column_name, c.column_name IS NOT NULL AS present, c.data_type,
+       coalesce(CASE r.kind
+                    WHEN 'timestamp' THEN c.data_type IN ('timestamp', 'timestamp_ntz')
+                    WHEN 'integer' THEN c.data_type IN ('tinyint', 'smallint', 'int', 'bigint')
+                    ELSE c.data_type IN ('tinyint', 'smallint', 'int', 'bigint', 'float', 'double') OR c.data_type LIKE 'decimal%'
+                END, false) AS ok
+FROM req r LEFT JOIN cols c ON c.column_name = r.column_name"""
