@@ -120,3 +120,25 @@ def test_refresh_rejects_repeated_zone_ids_before_writing(spark, scratch):
     with pytest.raises(Z.DuplicateZoneError):
         RF.full_refresh(spark, G.trips(spark), doubled, scratch)
     assert not os.path.exists(os.path.join(scratch, "processed_trips"))
+
+
+def test_detail_is_written_by_several_tasks(spark, small):
+    from taxilens.session import run_folder
+
+    out = run_folder(spark, "test-detail") + "/processed_trips"
+    RF.write_detail(spark, small, out)
+    assert data_file_counts(spark, out).first()["data_files"] >= 2
+
+
+def test_date_layout_prunes_partitions(spark, small):
+    import contextlib
+    import io
+
+    result = RF.refresh_tables(spark, small, partition_by_date=True)
+    detail = spark.read.parquet(result.paths["processed_trips"])
+    one_day = detail.where(F.col("pickup_date") == F.lit("2024-01-10").cast("date"))
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        one_day.explain("formatted")
+    assert "PartitionFilters: [isnotnull(pickup_date" in plan.getvalue()
+    assert one_day.count() == detail.where("to_date(tpep_pickup_datetime) = '2024-01-10'").count() > 0
