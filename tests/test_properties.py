@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Context, Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -48,7 +48,8 @@ def whole_seconds(t: dt.datetime) -> int:
 def half_up(x: float) -> float:
     if math.isnan(x) or math.isinf(x):
         return x
-    return float(Decimal(repr(x)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+    # Enough digits for any double, so huge rates (fare over a tiny distance) round exactly too.
+    return float(Decimal(repr(x)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP, context=Context(prec=800)))
 
 
 def between(x, lo, hi, hi_closed=False) -> bool:
@@ -71,7 +72,7 @@ def expected_kept(rows):
     return out
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
+@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
 @given(rows=trips_strategy)
 def test_kept_trips_match_the_rules(spark, rows):
     df = spark.createDataFrame(list(rows), SCHEMA)
