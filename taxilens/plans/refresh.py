@@ -73,13 +73,12 @@ def enriched_detail(trips: DataFrame, lookup: Z.ZoneLookup) -> DataFrame:
 def write_reports_from_detail(spark: SparkSession, detail_path: str, paths: dict[str, str]) -> None:
     """Compute the three reports in one pass over the written detail and write each as one file.
 
-    The long one-pass table is tiny (one row per group) and is cached so the three writes do not
-    read the detail again.
+    The long one-pass table is tiny (one row per group) and is cached by the first write, so the
+    other two do not read the detail again.
     """
     detail = spark.read.parquet(detail_path)
     long = rep.all_reports(detail).cache()
     try:
-        long.count()
         for name, report in rep.split_reports(long).items():
             write_dataset(report, paths[name], single_file=True)
     finally:
