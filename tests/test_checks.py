@@ -108,3 +108,14 @@ def test_checked_run_audits_and_summarises(spark, scratch, small, listing, expec
     assert len({r.trips_covered for r in audit.values()}) == 1
     summary = {r.dataset: r for r in run.summary.collect()}
     assert summary["borough_stats"].data_files == 1 and summary["processed_trips"].data_files >= 1
+
+
+def test_sql_views_match_the_jobs(spark, small):
+    from taxilens.plans import cleaning as jobs
+    from taxilens.plans.views import register_views
+
+    names = register_views(spark, small, prefix="t_")
+    assert "t_enriched_trips" in names and "t_file_listing" in names
+    assert spark.sql("SELECT count(*) FROM t_kept_trips").first()[0] == jobs.clean_trips(spark, small).count()
+    by_borough = spark.sql("SELECT pickup_borough, count(*) AS n FROM t_enriched_trips GROUP BY pickup_borough")
+    assert sum(r.n for r in by_borough.collect()) == jobs.clean_trips(spark, small).count()
