@@ -2,8 +2,8 @@
 
 All of them aggregate the trips first, with partial aggregation in every scan task, and only then
 join, rank or compute shares on the aggregated rows, whose number is bounded by the group keys
-(dates, hours, zone ids, payment codes), never by the trips. Window functions without a partition
-key therefore only ever see such small aggregated tables.
+(dates, hours, zone ids, payment codes), never by the trips. Shares of the whole use a stored
+aggregate and one total; the running daily total orders one row per calendar date.
 """
 
 from __future__ import annotations
@@ -18,9 +18,18 @@ def _count(name: str = "trip_count"):
     return F.count(F.lit(1)).alias(name)
 
 def share_of_total(agg: DataFrame, count_col: str, name: str = "share", by: list[str] | None = None) -> DataFrame:
-    """``count_col`` over its sum, over all rows or per ``by`` group of an aggregated table."""
-    w = Window.partitionBy(*by) if by else Window.partitionBy()
-    return agg.withColumn(name, F.col(count_col) / F.sum(count_col).over(w))
+    """``count_col`` over its sum, per ``by`` group or over all rows of an aggregated table.
+
+    Per group, a window partitioned by ``by`` does it. Over all rows, the aggregate is stored once
+    with a reliable checkpoint and its total is read as one number, so no task ever has to hold
+    every group, however many distinct keys the data has.
+    """
+    if by:
+        return agg.withColumn(name, F.col(count_col) / F.sum(count_col).over(Window.partitionBy(*by)))
+    stored = agg.checkpoint()
+    total = stored.agg(F.sum(count_col)).first()[0]
+    return stored.withColumn(name, F.col(count_col) / F.lit(total))
+
 
 def daily_trip_counts(kept: DataFrame) -> DataFrame:
     return kept.groupBy(C.pickup_date().alias(C.PICKUP_DATE)).agg(
