@@ -94,3 +94,32 @@ def first_failed(rules, raw: bool = True) -> Column:
         failed = ~(r.passes_raw() if raw else r.passes())
         expr = F.when(failed, F.lit(r.name)) if expr is None else expr.when(failed, F.lit(r.name))
     return expr
+
+
+@dataclass(frozen=True)
+class CleaningRules:
+    """The rules of one cleaning: validity rules on stored columns, then rules on derived values."""
+
+    validity: tuple = VALIDITY_RULES
+    derived: tuple = DERIVED_RULES
+
+    @property
+    def all(self) -> tuple:
+        return self.validity + self.derived
+
+    def with_bounds(self, name: str, low: float | None = None, high: float | None = None) -> "CleaningRules":
+        """A copy with new bounds for the rule called ``name`` (``None`` keeps a bound as it is)."""
+
+        def change(rule: RangeRule) -> RangeRule:
+            if rule.name != name:
+                return rule
+            return RangeRule(rule.name, rule.column, rule.low if low is None else low, rule.high if high is None else high,
+                             rule.low_closed, rule.high_closed)
+
+        if name not in {r.name for r in self.all}:
+            raise KeyError(f"no rule named {name!r}")
+        return CleaningRules(tuple(map(change, self.validity)), tuple(map(change, self.derived)))
+
+
+# The preset used by every job: the bounds above.
+TRIP_RULES = CleaningRules()

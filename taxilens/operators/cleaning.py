@@ -35,9 +35,9 @@ def filter_passengers(trips: DataFrame) -> DataFrame:
     return apply_rules(trips, [R.PASSENGER_RULE])
 
 
-def valid_trips(trips: DataFrame) -> DataFrame:
+def valid_trips(trips: DataFrame, rules: R.CleaningRules = R.TRIP_RULES) -> DataFrame:
     """The validity filter: distance, fare and passenger rules together, before any derivation."""
-    return apply_rules(trips, R.VALIDITY_RULES)
+    return apply_rules(trips, rules.validity)
 
 
 def with_trip_duration(trips: DataFrame) -> DataFrame:
@@ -94,13 +94,13 @@ def filter_fare_per_mile(derived: DataFrame) -> DataFrame:
     return apply_rules(derived, [R.FARE_PER_MILE_RULE])
 
 
-def clean_trips(trips: DataFrame) -> DataFrame:
+def clean_trips(trips: DataFrame, rules: R.CleaningRules = R.TRIP_RULES) -> DataFrame:
     """Validity filter, the six derived columns, then the duration and fare-per-mile rules.
 
     Out-of-month and repeated trips stay. Cleaning is idempotent: cleaning the output again (after
-    dropping the derived columns) keeps every row.
+    dropping the derived columns) keeps every row. ``rules`` replaces the preset bounds.
     """
-    return apply_rules(derive_metrics(valid_trips(trips)), R.DERIVED_RULES)
+    return apply_rules(derive_metrics(valid_trips(trips, rules)), rules.derived)
 
 
 def project_metrics(kept: DataFrame) -> DataFrame:

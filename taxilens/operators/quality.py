@@ -16,14 +16,14 @@ from taxilens.functions import columns as C
 from taxilens.functions import rules as R
 
 
-def cleaning_funnel(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def cleaning_funnel(trips: DataFrame, zones: DataFrame, rules: R.CleaningRules = R.TRIP_RULES) -> DataFrame:
     """One row: trips loaded, zones loaded, trips passing validity, trips kept.
 
     Trips and zones are stacked into one relation with a side flag and counted in one aggregation,
     which avoids joining two single-row results.
     """
-    valid = R.all_of(R.VALIDITY_RULES, raw=True)
-    kept = valid & R.all_of(R.DERIVED_RULES, raw=True)
+    valid = R.all_of(rules.validity, raw=True)
+    kept = valid & R.all_of(rules.derived, raw=True)
     rows = trips.select(F.lit(False).alias("is_zone"), valid.alias("valid"), kept.alias("kept")).unionByName(
         zones.select(F.lit(True).alias("is_zone"), F.lit(False).alias("valid"), F.lit(False).alias("kept"))
     )
@@ -35,34 +35,34 @@ def cleaning_funnel(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def rejection_reasons(trips: DataFrame) -> DataFrame:
+def rejection_reasons(trips: DataFrame, rules: R.CleaningRules = R.TRIP_RULES) -> DataFrame:
     """Per rule: rows it was tested on and rows it rejected.
 
     Validity rules are tested on every row, derived-value rules on valid rows only. A row can fail
     several rules.
     """
-    valid = R.all_of(R.VALIDITY_RULES, raw=True)
+    valid = R.all_of(rules.validity, raw=True)
     measures = []
-    for rule in R.VALIDITY_RULES:
+    for rule in rules.validity:
         measures += [F.count(F.lit(1)).alias(f"{rule.name}__checked"), F.count_if(~rule.passes_raw()).alias(f"{rule.name}__rejected")]
-    for rule in R.DERIVED_RULES:
+    for rule in rules.derived:
         measures += [F.count_if(valid).alias(f"{rule.name}__checked"), F.count_if(valid & ~rule.passes_raw()).alias(f"{rule.name}__rejected")]
     one_row = trips.agg(*measures)
     per_rule = F.array(
         *[
             F.struct(F.lit(r.name).alias("rule"), F.col(f"{r.name}__checked").alias("checked"), F.col(f"{r.name}__rejected").alias("rejected"))
-            for r in R.ALL_RULES
+            for r in rules.all
         ]
     )
     return one_row.select(F.inline(per_rule))
 
 
-def rejected_trips(trips: DataFrame) -> DataFrame:
+def rejected_trips(trips: DataFrame, rules: R.CleaningRules = R.TRIP_RULES) -> DataFrame:
     """Every trip the cleaning drops, unchanged, with ``reject_reason``: the first rule it fails.
 
     Kept and rejected rows together are exactly the input.
     """
-    labelled = trips.withColumn("reject_reason", R.first_failed(R.ALL_RULES))
+    labelled = trips.withColumn("reject_reason", R.first_failed(rules.all))
     return labelled.where(F.col("reject_reason").isNotNull())
 
 
@@ -96,12 +96,12 @@ def out_of_month_trips(kept: DataFrame, month: str) -> DataFrame:
     )
 
 
-def rejection_rate_by_vendor(trips: DataFrame) -> DataFrame:
+def rejection_rate_by_vendor(trips: DataFrame, rules: R.CleaningRules = R.TRIP_RULES) -> DataFrame:
     """Per meter vendor: rows, rows dropped by the cleaning, and the dropped share.
 
     A data-quality view of the meter feeds, computed in the same single aggregation pass.
     """
-    kept = R.all_of(R.ALL_RULES, raw=True)
+    kept = R.all_of(rules.all, raw=True)
     return trips.groupBy("VendorID").agg(
         F.count(F.lit(1)).alias("trips"), F.count_if(~kept).alias("rejected")
     ).withColumn("rejected_share", F.col("rejected") / F.col("trips"))

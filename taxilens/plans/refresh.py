@@ -66,8 +66,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
-def enriched_detail(trips: DataFrame, lookup: Z.ZoneLookup) -> DataFrame:
-    return Z.enrich(clean.clean_trips(trips), lookup)
+def enriched_detail(trips: DataFrame, lookup: Z.ZoneLookup, rules: R.CleaningRules = R.TRIP_RULES) -> DataFrame:
+    return Z.enrich(clean.clean_trips(trips, rules), lookup)
 
 
 def write_reports_from_detail(spark: SparkSession, detail_path: str, paths: dict[str, str]) -> None:
@@ -92,6 +92,7 @@ def full_refresh(
     output_root: str,
     *,
     partition_by_date: bool = False,
+    rules: R.CleaningRules = R.TRIP_RULES,
 ) -> RefreshResult:
     """Read, clean, enrich and publish: the detail and three reports under ``output_root``.
 
@@ -108,15 +109,15 @@ def full_refresh(
     # The counts are observed in the last stage of the write job (after any widening shuffle), where
     # Spark applies each task's metrics once even when tasks or earlier stages are re-run.
     funnel = Observation("refresh_counts")
-    valid = R.all_of(R.VALIDITY_RULES, raw=True)
-    kept = valid & R.all_of(R.DERIVED_RULES, raw=True)
+    valid = R.all_of(rules.validity, raw=True)
+    kept = valid & R.all_of(rules.derived, raw=True)
     observed = spread(trips_df).observe(
         funnel,
         F.count(F.lit(1)).alias("trips_loaded"),
         F.count_if(valid).alias("trips_valid"),
         F.count_if(kept).alias("trips_kept"),
     )
-    detail = enriched_detail(observed, lookup)
+    detail = enriched_detail(observed, lookup, rules)
     paths = dataset_paths(output_root)
     if partition_by_date:
         write_dataset(detail.withColumn(C.PICKUP_DATE, C.pickup_date()), paths["processed_trips"], partition_by=[C.PICKUP_DATE])

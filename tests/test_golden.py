@@ -185,3 +185,17 @@ def test_zone_name_collisions(spark):
 def test_zone_misses(spark, trips, lookup):
     got = sorted(tuple(r) for r in Z.zone_misses(clean.clean_trips(trips), G.zones(spark)).collect())
     assert got == [("dropoff", 999, 1), ("pickup", 999, 1)]
+
+
+def test_custom_bounds_change_the_cleaning_consistently(spark, trips):
+    from taxilens.functions.rules import TRIP_RULES
+
+    shorter = TRIP_RULES.with_bounds("distance", high=50)
+    kept = {r.trip_id for r in clean.clean_trips(trips, shorter).collect()}
+    assert kept == {1, 2, 4, 5, 6, 7}
+    rejected = Q.rejected_trips(trips, shorter)
+    assert {r.trip_id: r.reject_reason for r in rejected.collect()}[3] == "distance"
+    assert len(kept) + rejected.count() == trips.count()
+    assert tuple(Q.cleaning_funnel(trips, G.zones(spark), shorter).first()) == (21, 5, 11, 6)
+    with pytest.raises(KeyError):
+        TRIP_RULES.with_bounds("speed", high=80)
