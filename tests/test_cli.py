@@ -30,3 +30,12 @@ def test_failure_exits_non_zero(small, scratch):
     done = run_cli("refresh", "--trips", os.path.join(small, "zones.parquet"), "--zones", os.path.join(small, "zones.parquet"), "--output", scratch)
     assert done.returncode == 1
     assert "tpep_pickup_datetime" in done.stderr and "fare_amount" in done.stderr
+
+
+def test_input_check_exit_status(small):
+    expected, listing = os.path.join(small, "expected_inputs.parquet"), os.path.join(small, "file_listing.parquet")
+    strict = run_cli("check-inputs", "--expected", expected, "--listing", listing)
+    assert strict.returncode == 1 and "required inputs are missing" in strict.stderr
+    scoped = run_cli("check-inputs", "--expected", expected, "--listing", listing, "--needed", "trips", "zones")
+    assert scoped.returncode == 0, scoped.stderr[-2000:]
+    assert json.loads(scoped.stdout.strip().splitlines()[-1])["missing"]
