@@ -88,8 +88,12 @@ z AS (SELECT k.*, (k.fare_per_mile - s.m) / s.sd AS z FROM kept k JOIN s USING (
 SELECT {S.TRIP_COLUMNS}, fare_per_mile, z FROM z WHERE abs(z) > 3"""
 
 
-def zone_flow_rank(spark: SparkSession, tables: str) -> DataFrame:
-    """PageRank of zones over kept trips from pickup to dropoff zone (both ends in zones)."""
+def zone_flow_rank(spark: SparkSession, tables: str, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
+    """PageRank of zones over kept trips from pickup to dropoff zone (both ends in zones).
+
+    ``damping`` is the probability of following a trip rather than jumping to a random zone;
+    iteration stops once the ranks change by less than ``tol`` in total.
+    """
     folder = _folder(spark, tables)
     edges = G.flow_edges(clean.clean_trips(folder.trips()), folder.zones())
-    return G.pagerank(edges)
+    return G.pagerank(edges, damping=damping, tol=tol)
