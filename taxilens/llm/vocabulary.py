@@ -21,6 +21,15 @@ CACHE_ENTRIES = 1_000_000
 _SPACE = r"\t-\r \x85\xa0  -     　"  # white space to the tokenizers
 _CHUNK = re.compile(rf"[ \n]?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[{_SPACE},.])|[ \n]?[^{_SPACE}]+|[{_SPACE}]+?(?=[ \n][^{_SPACE}])|[{_SPACE}]+[^{_SPACE}]*")
 
+_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+
+def _byte_letters() -> list[str]:
+    """The character by which byte-level vocabularies write each byte: itself if it prints, else the next from 256 on."""
+    prints = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in prints]
+    return [chr(b) if b in prints else chr(256 + hidden.index(b)) for b in range(256)]
+
 
 class PieceCache(dict):
     """Piece -> its ids as little-endian unsigned 32-bit integers."""
@@ -55,7 +64,16 @@ def text_encoder(path: str) -> Callable[[str], bytes]:
 
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
-        _CACHES[path] = PieceCache(lambda piece: tokenizer.encode(piece, add_special_tokens=False).ids)
+        merge, letters = tokenizer.model.tokenize, _byte_letters()
+        folds = tokenizer.encode(" Ab", add_special_tokens=False).ids == tokenizer.encode("ab", add_special_tokens=False).ids
+
+        def encode(piece: str) -> list[int]:
+            if _WORD.fullmatch(piece):  # one piece to the tokenizer as well: only its merges are left to do
+                own = piece.strip().lower() if folds else piece
+                return [token.id for token in merge("".join([letters[b] for b in own.encode()]))]
+            return tokenizer.encode(piece, add_special_tokens=False).ids
+
+        _CACHES[path] = PieceCache(encode)
     ids = _CACHES[path].__getitem__
     return lambda text: b"".join(map(ids, _CHUNK.findall(text)))
 
