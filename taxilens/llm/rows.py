@@ -13,6 +13,7 @@ import zipfile
 from collections.abc import Callable, Iterable
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +28,9 @@ def column(name: str):
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+#: Documents whose results leave a task together; whole batches of long texts would fill its memory.
+ROWS_AT_ONCE = 256
+
 _shipped: set[str] = set()
 
 
@@ -58,15 +62,19 @@ def annotate(df: DataFrame, text: str, make: Callable[[], Callable[[bytes], dict
     ``make`` runs once per task and returns the function that maps the UTF-8 bytes of a text (None
     for null) to the fields of ``found``, a DDL schema.
     """
-    source = df.select(F.struct(*[column(c) for c in keep]).alias("row"), column(text).cast("binary").alias("text"))
+    keep = list(keep)
+    row = F.struct(*[column(c) for c in keep]).alias("row")
+    source = df.select(row) if text in keep else df.select(row, column(text).cast("binary").alias("text"))
     result = T.StructType.fromDDL(found)
     arrow = to_arrow_type(result)
 
     def run(batches):
         scan = make()
         for batch in batches:
-            values = [scan(x) for x in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, type=arrow)], ["row", "found"])
+            for part in (batch.slice(k, ROWS_AT_ONCE) for k in range(0, len(batch), ROWS_AT_ONCE)):
+                own = part.column(1) if text not in keep else pc.struct_field(part.column(0), [keep.index(text)]).cast(pa.binary())
+                values = pa.array([scan(x) for x in own.to_pylist()], type=arrow)
+                yield pa.RecordBatch.from_arrays([part.column(0), values], ["row", "found"])
 
     return map_batches(source, run, T.StructType([source.schema["row"], T.StructField("found", result)]))
 

@@ -13,8 +13,8 @@ from collections.abc import Callable
 
 import numpy as np
 
-#: Entries after which a process starts its cache anew; about 200 MB.
-CACHE_ENTRIES = 1_000_000
+#: Entries after which a process starts its cache anew; about 80 MB.
+CACHE_ENTRIES = 400_000
 
 # Each chunk ends where these tokenizers split whatever follows: after letters before a white space,
 # comma or full stop, or before a single blank or line end within a text.
@@ -45,7 +45,7 @@ class PieceCache(dict):
         return ids
 
 
-_CACHES: dict[str, PieceCache] = {}
+_CACHES: dict[str, PieceCache] = {}  # holds the vocabulary used last
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -60,6 +60,7 @@ def text_encoder(path: str) -> Callable[[str], bytes]:
     other. The strings of special tokens are ordinary text.
     """
     if path not in _CACHES:
+        _CACHES.clear()
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
@@ -84,6 +85,7 @@ def word_encoder(path: str) -> tuple[Callable[[list[bytes]], bytes], frozenset[i
 
     model = SentencePieceProcessor(model_file=path)
     if path not in _CACHES:
+        _CACHES.clear()
         _CACHES[path] = PieceCache(lambda word: model.encode(word.decode("utf-8", "replace")))
     ids = _CACHES[path].__getitem__
     return lambda words: b"".join(map(ids, words)), frozenset(k for k in range(model.vocab_size()) if model.is_byte(k))
