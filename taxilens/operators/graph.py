@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxilens.functions import columns as C
+from taxilens.session import checkpointed
 
 
 def flow_edges(kept: DataFrame, zone_ids: DataFrame) -> DataFrame:
@@ -26,27 +27,27 @@ def flow_edges(kept: DataFrame, zone_ids: DataFrame) -> DataFrame:
     return src_ok.join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi").select("src", "dst", "w")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 200, checkpoint_every: int = 5) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 10_000, checkpoint_every: int = 5) -> DataFrame:
     """PageRank of the nodes of a weighted edge list (src, dst, w); ranks sum to 1.
 
     r(b) = (1 - d) / N + d * (sum over a of r(a) * w(a, b) / out(a) + dangling / N), where
     ``dangling`` is the rank held by nodes without out-edges. Iterates until the L1 change is below
-    ``tol``. Each step needs one scalar on the driver (the dangling mass and the change), never the
+    ``tol`` and raises if ``max_iter`` steps do not get there. Each step needs one scalar on the driver (the dangling mass and the change), never the
     ranks themselves.
     """
     spark = edges.sparkSession
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out"))
-    trans = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")).checkpoint()
-    nodes = (
+    trans = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
+    trans = checkpointed(trans)
+    nodes = checkpointed(
         edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
         .join(out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
         .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-        .checkpoint()
     )
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "zone_id bigint, rank double")
-    current = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint()
+    current = checkpointed(nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")))
     dangling = current.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     for step in range(1, max_iter + 1):
         ranks = current.select("node", "has_out", "rank")
@@ -59,7 +60,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
             .join(inflow, "node", "left")
             .select("node", "has_out", "old", (F.lit(base) + damping * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank"))
         )
-        new = new.checkpoint() if step % checkpoint_every == 0 else new.cache()
+        new = checkpointed(new) if step % checkpoint_every == 0 else new.cache()
         stats = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
             F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
@@ -69,4 +70,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
         dangling = stats["dangling"]
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"the ranks still change by {stats['delta']} after {max_iter} steps; raise max_iter or tol")
     return current.select(F.col("node").alias("zone_id"), "rank")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taxilens.session import checkpointed
+
 # Largest computed table, in rows, that is broadcast to every task.
 SMALL_SIDE_ROW_LIMIT = 1_000_000
 
@@ -17,6 +19,6 @@ def small_side(df: DataFrame, row_limit: int = SMALL_SIDE_ROW_LIMIT) -> DataFram
     broadcast, so the large side of the join is never shuffled, however skewed its keys; beyond
     it the join shuffles both sides and adaptive execution splits skewed keys.
     """
-    stored = df.checkpoint()
+    stored = checkpointed(df)
     fits = stored.limit(row_limit + 1).count() <= row_limit
     return F.broadcast(stored) if fits else stored

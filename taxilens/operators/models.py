@@ -102,15 +102,16 @@ def held_out_metrics(name: str, scored: DataFrame, n_train: int, label: str = C.
     return (name, n_train, r["n"], rmse, r["mae"], r2)
 
 
-def zone_hour_anomalies(kept: DataFrame, month_start: dt.date, month_end: dt.date, threshold: float = 3.0, min_expected: float = 1.0) -> DataFrame:
+def zone_hour_anomalies(kept: DataFrame, month_start: dt.date, month_end: dt.date, threshold: float = 3.0) -> DataFrame:
     """Zone-hours of the month whose kept-trip count is far from the zone's usual count.
 
     Every pickup zone with trips in the month gets one cell per hour of the month, built by
     exploding an hourly sequence per zone (so a quiet hour is a real zero, not a missing row), and
     the trip counts are joined onto the cells. A cell's expectation is the mean count of the same
     zone, hour of day and weekday on the other days of the month (leave-one-out); it is flagged
-    when the count differs from that by more than ``threshold`` Poisson standard deviations, with
-    at least ``min_expected`` trips expected. The per-(zone, hour, weekday) windows hold four or
+    when the two differ by more than ``threshold`` standard deviations of a Poisson count. The
+    deviation is taken between square roots, 2 * (sqrt(trips + 3/8) - sqrt(expected + 3/8)), which
+    holds for small and zero expectations too, so a burst in a quiet zone is reported. The per-(zone, hour, weekday) windows hold four or
     five cells each.
     """
     lo, hi = C.wall_clock(month_start.isoformat()), C.wall_clock(month_end.isoformat())
@@ -120,7 +121,7 @@ def zone_hour_anomalies(kept: DataFrame, month_start: dt.date, month_end: dt.dat
     ).agg(F.count(F.lit(1)).alias("trips"))
     last_hour = C.wall_clock((dt.datetime.combine(month_end, dt.time()) - dt.timedelta(hours=1)).isoformat(sep=" "))
     cells = (
-        history.select(C.PICKUP_ZONE_ID).distinct()
+        counts.select(C.PICKUP_ZONE_ID).distinct()
         .select(C.PICKUP_ZONE_ID, F.explode(F.sequence(lo, last_hour, F.expr("INTERVAL 1 HOUR"))).alias("cell"))
         .select(C.PICKUP_ZONE_ID, F.to_date("cell").alias(C.PICKUP_DATE), F.hour("cell").alias(C.PICKUP_HOUR), F.dayofweek("cell").alias("dow"))
     )
@@ -129,10 +130,9 @@ def zone_hour_anomalies(kept: DataFrame, month_start: dt.date, month_end: dt.dat
     scored = grid.withColumn("n", F.count(F.lit(1)).over(same)).withColumn("total", F.sum("trips").over(same))
     expected = (F.col("total") - F.col("trips")) / (F.col("n") - 1)
     scored = scored.where(F.col("n") > 1).withColumn("expected_trips", expected)
-    deviation = (F.col("trips") - F.col("expected_trips")) / F.sqrt(F.col("expected_trips"))
+    deviation = 2 * (F.sqrt(F.col("trips") + 0.375) - F.sqrt(F.col("expected_trips") + 0.375))
     return (
-        scored.where(F.col("expected_trips") >= min_expected)
-        .withColumn("deviation", deviation)
+        scored.withColumn("deviation", deviation)
         .where(F.abs(F.col("deviation")) > threshold)
         .select(C.PICKUP_ZONE_ID, C.PICKUP_DATE, C.PICKUP_HOUR, F.col("trips").cast("bigint").alias("trips"), "expected_trips", "deviation")
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from taxilens.functions import columns as C
 from taxilens.operators.zones import ZoneLookup
+from taxilens.session import checkpointed
 
 def _count(name: str = "trip_count"):
     return F.count(F.lit(1)).alias(name)
@@ -26,7 +27,7 @@ def share_of_total(agg: DataFrame, count_col: str, name: str = "share", by: list
     """
     if by:
         return agg.withColumn(name, F.col(count_col) / F.sum(count_col).over(Window.partitionBy(*by)))
-    stored = agg.checkpoint()
+    stored = checkpointed(agg)
     total = stored.agg(F.sum(count_col)).first()[0]
     return stored.withColumn(name, F.col(count_col) / F.lit(total))
 

@@ -74,16 +74,17 @@ def fare_linear_model(kept: DataFrame, y: str = C.FARE, x1: str = C.DISTANCE, x2
         F.var_pop(y).alias("syy"),
     )
     det = F.col("s11") * F.col("s22") - F.col("s12") * F.col("s12")
-    b1 = (F.col("s22") * F.col("s1y") - F.col("s12") * F.col("s2y")) / det
-    b2 = (F.col("s11") * F.col("s2y") - F.col("s12") * F.col("s1y")) / det
+    b1 = F.try_divide(F.col("s22") * F.col("s1y") - F.col("s12") * F.col("s2y"), det)  # NULL without spread
+    b2 = F.try_divide(F.col("s11") * F.col("s2y") - F.col("s12") * F.col("s1y"), det)
     coef = m.select("*", b1.alias("coef_distance"), b2.alias("coef_duration"))
-    mse = F.greatest(F.col("syy") - F.col("coef_distance") * F.col("s1y") - F.col("coef_duration") * F.col("s2y"), F.lit(0.0))
+    residual = F.col("syy") - F.col("coef_distance") * F.col("s1y") - F.col("coef_duration") * F.col("s2y")
+    mse = F.when(residual.isNotNull(), F.greatest(residual, F.lit(0.0)))
     return coef.select(
         (F.col("my") - F.col("coef_distance") * F.col("m1") - F.col("coef_duration") * F.col("m2")).alias("intercept"),
         "coef_distance",
         "coef_duration",
         F.sqrt(mse).alias("rmse"),
-        (F.lit(1.0) - mse / F.col("syy")).alias("r2"),
+        (F.lit(1.0) - F.try_divide(mse, F.col("syy"))).alias("r2"),
         F.col("n").cast("bigint").alias("n"),
     )
 

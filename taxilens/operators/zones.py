@@ -107,9 +107,17 @@ class DuplicateZoneError(ValueError):
 
 
 def require_unique_zone_ids(zones: DataFrame) -> None:
-    dupes = [r["LocationID"] for r in zone_key_check(zones).select("LocationID").limit(20).collect()]
+    dupes = [r["LocationID"] for r in zone_key_check(zones).select("LocationID").collect()]
     if dupes:
-        raise DuplicateZoneError(f"zone ids repeat in the zone dimension: {sorted(dupes)}")
+        raise DuplicateZoneError(f"zone ids repeat in the zone dimension: {sorted(dupes, key=str)}")
+
+
+def checked_lookup(zones: DataFrame) -> ZoneLookup:
+    """The lookup of a dimension without repeated ids, which would multiply trips; raises otherwise."""
+    lookup = ZoneLookup.of(zones)
+    if not lookup.unique_ids:
+        require_unique_zone_ids(zones)
+    return lookup
 
 
 def zone_name_collisions(zones: DataFrame) -> DataFrame:

@@ -44,5 +44,5 @@ g AS (SELECT cells.*, coalesce(c.trips, 0) AS trips FROM cells LEFT JOIN c USING
 s AS (SELECT *, count(*) OVER w AS n, sum(trips) OVER w AS total FROM g WINDOW w AS (PARTITION BY PULocationID, pickup_hour, dow)),
 e AS (SELECT *, (total - trips) / (n - 1) AS expected_trips FROM s WHERE n > 1)
 SELECT PULocationID, pickup_date, pickup_hour, CAST(trips AS BIGINT) AS trips, expected_trips,
-       (trips - expected_trips) / sqrt(expected_trips) AS deviation
-FROM e WHERE expected_trips >= 1 AND abs((trips - expected_trips) / sqrt(expected_trips)) > 3"""
+       2 * (sqrt(trips + 0.375) - sqrt(expected_trips + 0.375)) AS deviation
+FROM e WHERE abs(2 * (sqrt(trips + 0.375) - sqrt(expected_trips + 0.375))) > 3"""

@@ -57,26 +57,25 @@ def read_zones(spark: SparkSession, path: str) -> DataFrame:
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over at least ``min_partitions`` tasks when it has fewer.
+    """Round-robin a scan that would run as one task over ``min_partitions`` tasks.
 
-    Large inputs already arrive in many splits and pass through unchanged; this only widens a
-    narrow input (one file of one row group) so that the write is still done in parallel.
+    For the scan of the trips, not for a join over it: asking a scan for its splits runs no job.
+    Any input with more than one split passes through without a shuffle.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    return df.repartition(target) if df.rdd.getNumPartitions() == 1 < target else df
 
 
 def enriched_detail(trips: DataFrame, lookup: Z.ZoneLookup, rules: R.CleaningRules = R.TRIP_RULES) -> DataFrame:
     return Z.enrich(clean.clean_trips(trips, rules), lookup)
 
 
-def write_reports_from_detail(spark: SparkSession, detail_path: str, paths: dict[str, str]) -> None:
-    """Compute the three reports in one pass over the written detail and write each as one file.
+def publish_reports(detail: DataFrame, paths: dict[str, str]) -> None:
+    """Compute the three reports in one pass over the enriched trips and write each as one file.
 
     The long one-pass table is tiny (one row per group) and is cached by the first write, so the
     other two do not read the detail again.
     """
-    detail = spark.read.parquet(detail_path)
     long = rep.all_reports(detail).cache()
     try:
         for name, report in rep.split_reports(long).items():
@@ -102,9 +101,7 @@ def full_refresh(
     """
     trips_df = read_trips(spark, trips) if isinstance(trips, str) else trips
     zones_df = read_zones(spark, zones) if isinstance(zones, str) else zones
-    lookup = Z.ZoneLookup.of(zones_df)
-    if not lookup.unique_ids:
-        Z.require_unique_zone_ids(zones_df)
+    lookup = Z.checked_lookup(zones_df)
 
     # The counts are observed in the last stage of the write job (after any widening shuffle), where
     # Spark applies each task's metrics once even when tasks or earlier stages are re-run.
@@ -125,7 +122,7 @@ def full_refresh(
         write_dataset(detail, paths["processed_trips"])
     counts = dict(funnel.get)
     counts["zones_loaded"] = lookup.rows if lookup.rows is not None else zones_df.count()
-    write_reports_from_detail(spark, paths["processed_trips"], paths)
+    publish_reports(spark.read.parquet(paths["processed_trips"]), paths)
     return RefreshResult(output_root, paths, counts)
 
 
@@ -176,16 +173,19 @@ def audit_outputs(spark: SparkSession, output_root: str) -> DataFrame:
     return out
 
 
-def require_complete_outputs(audit: DataFrame) -> list:
-    """Raise when a dataset is absent or a report covers a different trip count than the detail."""
+def require_complete_outputs(audit: DataFrame, trips_kept: int | None = None) -> list:
+    """Raise when a dataset is absent or covers another number of trips than were kept.
+
+    Without ``trips_kept``, the count of the refresh, the reports are held against the detail alone.
+    """
     rows = {r["dataset"]: r for r in audit.collect()}
     absent = sorted(n for n, r in rows.items() if not r["present"])
     if absent:
         raise OutputAuditError(f"output datasets are missing: {', '.join(absent)}")
-    expected = rows["processed_trips"]["row_count"]
+    expected = rows["processed_trips"]["row_count"] if trips_kept is None else trips_kept
     short = sorted(f"{n} covers {r['trips_covered']}" for n, r in rows.items() if r["trips_covered"] != expected)
     if short:
-        raise OutputAuditError(f"reports do not cover the detail's {expected} trips: {'; '.join(short)}")
+        raise OutputAuditError(f"datasets do not cover the {expected} kept trips: {'; '.join(short)}")
     return list(rows.values())
 
 
@@ -196,15 +196,22 @@ def write_detail(spark: SparkSession, tables: str, output: str | None = None) ->
     """Write the enriched detail as Parquet (replacing any earlier copy) and read it back."""
     folder = TableFolder(spark, tables)
     output = output or run_folder(spark, "detail") + "/processed_trips"
-    detail = spread(enriched_detail(folder.trips(), Z.ZoneLookup.of(folder.zones())))
+    detail = enriched_detail(spread(folder.trips()), Z.checked_lookup(folder.zones()))
     write_dataset(detail, output)
     return spark.read.parquet(output)
 
 
-def _report_rows(spark: SparkSession, result: RefreshResult) -> DataFrame:
+def refresh_reports(spark: SparkSession, tables: str) -> dict[str, str]:
+    """Write the three reports alone, straight from the trips; returns their paths."""
+    folder, paths = TableFolder(spark, tables), dataset_paths(run_folder(spark, "reports"))
+    publish_reports(enriched_detail(folder.trips(), Z.checked_lookup(folder.zones())), paths)
+    return paths
+
+
+def _report_rows(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     parts = []
     for name in REPORTS:
-        df = spark.read.parquet(result.paths[name])
+        df = spark.read.parquet(paths[name])
         parts.append(
             df.agg(
                 F.lit(name).alias("dataset"),
@@ -217,16 +224,16 @@ def _report_rows(spark: SparkSession, result: RefreshResult) -> DataFrame:
 
 def write_reports(spark: SparkSession, tables: str) -> DataFrame:
     """Write the three reports, one Parquet dataset each, and describe what was written."""
-    return _report_rows(spark, refresh_tables(spark, tables))
+    return _report_rows(spark, refresh_reports(spark, tables))
 
 
 def write_single_file(spark: SparkSession, tables: str) -> DataFrame:
     """Per written report: its number of data files (one each) and its rows read back."""
-    result = refresh_tables(spark, tables)
+    paths = refresh_reports(spark, tables)
     parts = []
     for name in REPORTS:
-        files = data_file_counts(spark, result.paths[name]).select("data_files", F.lit(None).cast("bigint").alias("row_count"))
-        rows = spark.read.parquet(result.paths[name]).agg(F.lit(None).cast("bigint").alias("data_files"), F.count(F.lit(1)).alias("row_count"))
+        files = data_file_counts(spark, paths[name]).select("data_files", F.lit(None).cast("bigint").alias("row_count"))
+        rows = spark.read.parquet(paths[name]).agg(F.lit(None).cast("bigint").alias("data_files"), F.count(F.lit(1)).alias("row_count"))
         both = files.unionByName(rows).agg(F.max("data_files").alias("data_files"), F.max("row_count").alias("row_count"))
         parts.append(both.select(F.lit(name).alias("dataset"), "data_files", "row_count"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -263,8 +270,8 @@ def overwrite_partitions(spark: SparkSession, tables: str) -> DataFrame:
     """
     folder = TableFolder(spark, tables)
     path = run_folder(spark, "partitions") + "/processed_trips"
-    detail = enriched_detail(folder.trips(), Z.ZoneLookup.of(folder.zones())).withColumn(C.PICKUP_DATE, C.pickup_date())
-    write_dataset(spread(detail), path, partition_by=[C.PICKUP_DATE])
+    detail = enriched_detail(folder.trips(), Z.checked_lookup(folder.zones())).withColumn(C.PICKUP_DATE, C.pickup_date())
+    write_dataset(detail.hint("rebalance", C.PICKUP_DATE), path, partition_by=[C.PICKUP_DATE])  # a few files a date, not one per task
     written = spark.read.parquet(path)
     rewrite = written.where(
         F.col(C.PICKUP_DATE).between(F.lit(REWRITE_FIRST_DATE), F.lit(REWRITE_LAST_DATE)) & (F.col(C.PICKUP_ZONE_ID) == REWRITE_ZONE)
@@ -285,7 +292,7 @@ def output_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Refresh, read the four datasets back and check them; raises when one is absent or short."""
     result = refresh_tables(spark, tables)
     audit = audit_outputs(spark, result.output_root)
-    require_complete_outputs(audit)
+    require_complete_outputs(audit, result.counts["trips_kept"])
     return audit
 
 
@@ -297,8 +304,8 @@ def _normalised(df: DataFrame, digits: int) -> list:
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            c = F.format_string(f"%.{digits - 1}e", c)
-        cols.append(c)
+            c = F.when(c.isNotNull(), F.format_string(f"%.{digits - 1}e", c))
+        cols += [c, c.isNull()]  # a hash skips NULLs, so their places count on their own
     return cols
 
 

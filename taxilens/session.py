@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -55,6 +55,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` in the shared checkpoint folder, which is set up first if need be."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run of one job."""
     root = checkpoint_root(spark).rstrip("/")

@@ -33,8 +33,8 @@ def write_dataset(
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if replace_partitions_only:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    # stated both ways: a session set to dynamic would otherwise keep partitions that are gone
+    writer = writer.option("partitionOverwriteMode", "dynamic" if replace_partitions_only else "static")
     writer.parquet(path)
 
 

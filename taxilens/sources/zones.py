@@ -23,8 +23,8 @@ ZONE_CSV_SCHEMA = T.StructType(
 def read_zones_csv(spark: SparkSession, path: str, schema: T.StructType = ZONE_CSV_SCHEMA) -> DataFrame:
     """Read zones from CSV with a header line.
 
-    No value is read as NULL (an empty ``nullValue`` marker would otherwise turn ``""`` into NULL),
-    leading and trailing blanks are kept, and the encoding is UTF-8. Line ends may be LF or CRLF.
+    Strings stay exactly as written: the NULL marker is one that no file holds, so ``""`` and
+    ``N/A`` are ordinary values; a field with nothing at all between its commas is NULL. Leading and trailing blanks are kept, and the encoding is UTF-8. Line ends may be LF or CRLF.
     """
     return (
         spark.read.option("header", "true")
@@ -34,6 +34,8 @@ def read_zones_csv(spark: SparkSession, path: str, schema: T.StructType = ZONE_C
         .option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
         .option("mode", "FAILFAST")
         .schema(schema)
         .csv(path)
