@@ -27,6 +27,9 @@ BAND_REACH = 4.0
 #: Least half-width of a band, for languages whose texts hardly differ.
 LEAST_REACH = {"chars_per_token": 0.5, "byte_share": 0.05, "token_entropy": 0.1}
 
+#: Languages up to which their bands are sent to every executor, so that no text is shuffled.
+MOST_BROADCAST = 10_000
+
 FOUND = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
     "n_tokens bigint, chars_per_token double, byte_share double, token_entropy double"
@@ -112,7 +115,9 @@ def quality(docs: DataFrame, keep: list[str], text: str = "text", group: str = "
     figures = figures.select("row", "found", base_failed.alias("base_failed"), F.coalesce(F.col("row").getField(group).cast("string"), F.lit("")).alias("band"))
     quartiles = [F.percentile_approx(f"found.{x}", [0.25, 0.75], 1000).alias(x) for x in LEAST_REACH]
     bands = figures.where("not base_failed").groupBy("band").agg(*quartiles)
-    joined = figures.join(bands.select("band", F.struct(*LEAST_REACH).alias("quartiles")), "band", "left")
+    bands = stored(bands.select("band", F.struct(*LEAST_REACH).alias("quartiles")), "quality")
+    few = bands.limit(MOST_BROADCAST + 1).count() <= MOST_BROADCAST
+    joined = figures.join(F.broadcast(bands) if few else bands, "band", "left")
 
     def inside(name: str, low: bool, high: bool):
         own, q1, q3 = F.col(f"found.{name}"), F.col(f"quartiles.{name}")[0], F.col(f"quartiles.{name}")[1]
