@@ -25,7 +25,10 @@ _SYMBOLS = b"#*$%&|<>"
 #: How far past the quartiles a band reaches, in interquartile ranges.
 BAND_REACH = 4.0
 #: Least half-width of a band, for languages whose texts hardly differ.
-LEAST_REACH = {"chars_per_token": 0.5, "byte_share": 0.05, "token_entropy": 0.1}
+LEAST_REACH = {"chars_per_token": 0.0, "byte_share": 0.05, "token_entropy": 0.1}
+#: Characters per token is a mean over the words: its band is a common outlier fence, widened by three
+#: standard errors of the text's own length (a single word scatters by about 0.4).
+MEAN_REACH, MEAN_ERROR = 1.5, 1.2
 
 #: Languages up to which their bands are sent to every executor, so that no text is shuffled.
 MOST_BROADCAST = 10_000
@@ -121,7 +124,10 @@ def quality(docs: DataFrame, keep: list[str], text: str = "text", group: str = "
 
     def inside(name: str, low: bool, high: bool):
         own, q1, q3 = F.col(f"found.{name}"), F.col(f"quartiles.{name}")[0], F.col(f"quartiles.{name}")[1]
-        width = F.greatest(reach * (q3 - q1), F.lit(LEAST_REACH[name]))
+        if name == "chars_per_token":
+            width = MEAN_REACH * (q3 - q1) + MEAN_ERROR / F.sqrt(F.greatest("found.n_words", F.lit(1)))
+        else:
+            width = F.greatest(reach * (q3 - q1), F.lit(LEAST_REACH[name]))
         return (own >= q1 - width if low else F.lit(True)) & (own <= q3 + width if high else F.lit(True))
 
     fits = inside("chars_per_token", True, True) & inside("byte_share", False, True) & inside("token_entropy", True, False)
