@@ -9,19 +9,19 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Callable
 
-import numpy as np
-
-#: Entries after which a process starts its cache anew; about 80 MB.
-CACHE_ENTRIES = 400_000
+#: Entries after which a process starts its cache anew, keeping the last one beside it; about 120 MB each.
+CACHE_ENTRIES = 600_000
 
 # Each chunk ends where these tokenizers split whatever follows: after letters before a white space,
 # comma or full stop, or before a single blank or line end within a text.
 _SPACE = r"\t-\r \x85\xa0  -     　"  # white space to the tokenizers
 _CHUNK = re.compile(rf"[ \n]?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[{_SPACE},.])|[ \n]?[^{_SPACE}]+|[{_SPACE}]+?(?=[ \n][^{_SPACE}])|[{_SPACE}]+[^{_SPACE}]*")
 
-_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# A line end, a word and ASCII marks other than the apostrophe: the tokenizers split between them.
+_WORD = re.compile(r"(\n?)( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 def _byte_letters() -> list[str]:
@@ -31,17 +31,27 @@ def _byte_letters() -> list[str]:
     return [chr(b) if b in prints else chr(256 + hidden.index(b)) for b in range(256)]
 
 
+def packed(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class PieceCache(dict):
-    """Piece -> its ids as little-endian unsigned 32-bit integers."""
+    """Piece -> its packed ids. When it is full, pieces that come back soon keep their ids."""
 
-    def __init__(self, encode: Callable[[str], list[int]]):
+    def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
         self.encode = encode
+        self.older: dict = {}
 
     def __missing__(self, piece):
         if len(self) >= CACHE_ENTRIES:
+            self.older = dict(self)
             self.clear()
-        ids = self[piece] = np.array(self.encode(piece), "<u4").tobytes()
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = self.encode(piece)
+        self[piece] = ids
         return ids
 
 
@@ -68,13 +78,21 @@ def text_encoder(path: str) -> Callable[[str], bytes]:
         merge, letters = tokenizer.model.tokenize, _byte_letters()
         folds = tokenizer.encode(" Ab", add_special_tokens=False).ids == tokenizer.encode("ab", add_special_tokens=False).ids
 
-        def encode(piece: str) -> list[int]:
-            if _WORD.fullmatch(piece):  # one piece to the tokenizer as well: only its merges are left to do
-                own = piece.strip().lower() if folds else piece
-                return [token.id for token in merge("".join([letters[b] for b in own.encode()]))]
-            return tokenizer.encode(piece, add_special_tokens=False).ids
-
-        _CACHES[path] = PieceCache(encode)
+        def encode(piece: str) -> bytes:
+            parts = _WORD.fullmatch(piece)
+            if not parts:
+                return packed(tokenizer.encode(piece, add_special_tokens=False).ids)
+            before, word, after = parts.groups()
+            if before or after:
+                return (cache[before] if before else b"") + cache[word] + (cache[after] if after else b"")
+            own = word.strip().lower() if folds else word  # one piece to the tokenizer: only its merges are left to do
+            if own.isascii():
+                own = own.replace(" ", letters[32])
+            else:
+                own = "".join([letters[b] for b in own.encode()])
+            return packed([token.id for token in merge(own)])
+
+        cache = _CACHES[path] = PieceCache(encode)
     ids = _CACHES[path].__getitem__
     return lambda text: b"".join(map(ids, _CHUNK.findall(text)))
 
@@ -86,6 +104,6 @@ def word_encoder(path: str) -> tuple[Callable[[list[bytes]], bytes], frozenset[i
     model = SentencePieceProcessor(model_file=path)
     if path not in _CACHES:
         _CACHES.clear()
-        _CACHES[path] = PieceCache(lambda word: model.encode(word.decode("utf-8", "replace")))
+        _CACHES[path] = PieceCache(lambda word: packed(model.encode(word.decode("utf-8", "replace"))))
     ids = _CACHES[path].__getitem__
     return lambda words: b"".join(map(ids, words)), frozenset(k for k in range(model.vocab_size()) if model.is_byte(k))
