@@ -9,10 +9,12 @@ free to start over (each step replaces what it writes).
 from __future__ import annotations
 
 import datetime as dt
+import socket
 import uuid
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from taxilens.operators import audit as A
@@ -80,13 +82,24 @@ def _fs_and_path(spark: SparkSession, path: str):
 def run_lock(spark: SparkSession, output_root: str):
     """Hold ``<output_root>/_run.lock`` for the duration of a run; fails if another run holds it.
 
-    The lock is created with the file system's atomic create-if-absent and removed by the run
-    that created it, also when the run fails.
+    The run that created the lock removes it, also when it fails. A killed run leaves it behind: the
+    error names the lock's owner and start, and once that run is known to be dead, deleting the file
+    lets the next one proceed. Creating a file only if it is absent is atomic on HDFS and local
+    disks; on object stores two runs that start at the same moment may both succeed.
     """
     fs, lock = _fs_and_path(spark, output_root.rstrip("/") + "/_run.lock")
     fs.mkdirs(lock.getParent())
-    if not fs.createNewFile(lock):
-        raise RunInProgressError(f"a run already holds {lock.toString()}")
+    try:
+        held = fs.create(lock, False)
+    except Py4JJavaError:
+        if not fs.exists(lock):
+            raise
+        owner = fs.open(lock)
+        text = bytes(owner.readAllBytes()).decode()
+        owner.close()
+        raise RunInProgressError(f"{lock.toString()} is held by {text}; delete it if that run is dead") from None
+    held.writeBytes(f"{spark.sparkContext.applicationId} on {socket.gethostname()} since {dt.datetime.now(dt.UTC):%Y-%m-%d %H:%M:%S} UTC")
+    held.close()
     try:
         yield
     finally:
@@ -124,7 +137,7 @@ def checked_run(
     with run_lock(spark, output_root):
         result = RF.full_refresh(spark, trips, zones, output_root)
         audit = RF.audit_outputs(spark, output_root)
-        RF.require_complete_outputs(audit)
+        RF.require_complete_outputs(audit, result.counts["trips_kept"])
         summary = A.output_summary(spark, list_files(spark, output_root), local_path(output_root), run_id, run_date)
         summary.collect()
     return CheckedRun(audit, summary, result.counts)

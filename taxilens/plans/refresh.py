@@ -108,7 +108,9 @@ def full_refresh(
     funnel = Observation("refresh_counts")
     valid = R.all_of(rules.validity, raw=True)
     kept = valid & R.all_of(rules.derived, raw=True)
-    observed = spread(trips_df).observe(
+    # For the layout by date, trips of one date meet first: a few files a date, not one per task.
+    dated = trips_df.withColumn(C.PICKUP_DATE, C.pickup_date()).hint("rebalance", C.PICKUP_DATE).drop(C.PICKUP_DATE) if partition_by_date else None
+    observed = (spread(trips_df) if dated is None else dated).observe(
         funnel,
         F.count(F.lit(1)).alias("trips_loaded"),
         F.count_if(valid).alias("trips_valid"),

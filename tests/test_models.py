@@ -1,5 +1,5 @@
 """Demand forecast against a brute-force count, duration model against a baseline on held-out trips,
-and late-trip accounting against a replay of the watermark rule."""
+and late-trip accounting on hand-made arrivals."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ import os
 from collections import Counter
 
 import golden as G
+from pyspark.sql import functions as F
+from taxilens.functions import columns as C
 from taxilens.operators import cleaning as clean
 from taxilens.plans import models
 from taxilens.sources.tables import TableFolder
@@ -34,32 +36,14 @@ def test_duration_model_beats_hourly_baseline(spark, small):
     assert fitted.rmse < base.rmse and fitted.r2 > 0.3
 
 
-def replay_late(batches, delay=dt.timedelta(hours=1)):
-    """Brute force: windows closed by the watermark of earlier batches count their rows as late."""
-    latest, late, included = None, Counter(), Counter()
-    for rows in batches:
-        mark = None if latest is None else latest - delay
-        for t in rows:
-            start = t.replace(minute=0, second=0, microsecond=0)
-            if mark is not None and start + dt.timedelta(hours=1) <= mark:
-                late[start] += 1
-            else:
-                included[start] += 1
-        latest = max([latest] * (latest is not None) + list(rows))
-    return included, late
-
-
-def test_late_trips_follow_the_watermark(spark, scratch):
-    trips = G.trips(spark)
-    kept_ids = [1, 2, 3, 4, 5, 6, 7]
-    # Arrival order: the December trip 6 and the early trips land after later ones.
-    order = [[1, 8, 9], [3, 7, 10], [6, 2, 4], [5, 11]]
+def test_late_trips_are_those_the_stream_drops(spark, scratch):
+    """Made-up arrivals. A batch's latest pickup closes windows from the batch after the next one on."""
+    one = G.trips(spark).where("trip_id = 1")
     landing = os.path.join(scratch, "landing")
-    for ids in order:
-        trips.where(trips.trip_id.isin(ids)).coalesce(1).write.mode("append").parquet(landing)
+    for times in (["10:05", "12:30"], ["12:40"], ["10:20", "11:40", "13:10"], ["09:59", "10:59"]):
+        pickup = F.explode(F.array(*[C.wall_clock(f"2024-01-10 {t}:00") for t in times]))
+        landed = one.withColumn(C.PICKUP, pickup).withColumn(C.DROPOFF, F.col(C.PICKUP) + F.expr("interval 10 minutes"))
+        landed.coalesce(1).write.mode("append").parquet(landing)
     counts = SW.late_trip_counts(spark, landing, os.path.join(scratch, "out"), os.path.join(scratch, "ck"), max_files_per_trigger=1)
-    got = {r.window_start: (r.included_trips, r.late_trips) for r in SW.late_trip_totals(spark, counts).collect()}
-    pick = {t[0]: G.ts(t[1]) for t in G.TRIPS}
-    included, late = replay_late([[pick[i] for i in ids if i in kept_ids] for ids in order])
-    assert got == {w: (included[w], late[w]) for w in set(included) | set(late)}
-    assert sum(late.values()) > 0
+    found = SW.late_trip_totals(spark.read.parquet(landing), spark.read.parquet(counts)).collect()
+    assert {r.window_start.hour: (r.included_trips, r.late_trips) for r in found} == {9: (0, 1), 10: (1, 2), 11: (1, 0), 12: (2, 0), 13: (1, 0)}

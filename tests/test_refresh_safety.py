@@ -11,6 +11,7 @@ from taxilens.operators import graph, models, statistics
 from taxilens.operators import zones as Z
 from taxilens.plans import refresh
 from taxilens.sinks.writers import write_dataset
+from taxilens.sources.tables import TableFolder
 from taxilens.sources.zones import read_zones_csv
 
 
@@ -70,3 +71,11 @@ def test_linear_model_without_spread_has_no_coefficients(spark):
     rows = spark.createDataFrame([(2.0, float(k), 3.0 * k) for k in range(5)], "x double, t double, y double")
     row = statistics.fare_linear_model(rows, "y", "x", "t").first()
     assert row.coef_distance is None and row.rmse is None and row.n == 5
+
+
+def test_by_date_refresh_writes_few_files_a_date(spark, small, scratch):
+    trips = TableFolder(spark, small).trips().repartition(4)
+    result = refresh.full_refresh(spark, trips, TableFolder(spark, small).zones(), scratch, partition_by_date=True)
+    written = spark.read.parquet(result.paths["processed_trips"])
+    assert written.count() == result.counts["trips_kept"] and result.counts["trips_loaded"] == trips.count()
+    assert len(written.inputFiles()) == written.select("pickup_date").distinct().count()
