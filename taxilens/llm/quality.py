@@ -3,13 +3,14 @@
 A public vocabulary spends few tokens on the prose it knows and many on noise. For every text three
 figures are taken: characters per token, the share of byte-fallback tokens and the entropy of its
 tokens relative to the most that its length allows. A text is rejected when a figure leaves the
-band of its language. The bands follow from the quartiles of all texts of that language, so they
-adapt to each language and hold at every corpus size.
+band of its language. The bands follow from the quartiles of all distinct texts of that language, so
+they adapt to each language, hold at every corpus size and do not close around a text with many copies.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ _SYMBOLS = b"#*$%&|<>"
 #: How far past the quartiles a band reaches, in interquartile ranges.
 BAND_REACH = 4.0
 #: Least half-width of a band, for languages whose texts hardly differ.
-LEAST_REACH = {"chars_per_token": 0.0, "byte_share": 0.05, "token_entropy": 0.1}
+LEAST_REACH = {"chars_per_token": 0.08, "byte_share": 0.05, "token_entropy": 0.1}
 #: Characters per token is a mean over the words: its band is a common outlier fence, widened by three
 #: standard errors of the text's own length (a single word scatters by about 0.4).
 MEAN_REACH, MEAN_ERROR = 1.5, 1.2
@@ -35,7 +36,7 @@ MOST_BROADCAST = 10_000
 
 FOUND = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
-    "n_tokens bigint, chars_per_token double, byte_share double, token_entropy double"
+    "n_tokens bigint, chars_per_token double, byte_share double, token_entropy double, text_hash bigint"
 )
 
 
@@ -97,6 +98,7 @@ def quality_figures(docs: DataFrame, keep: list[str], text: str = "text", folder
             return {
                 "n_words": len(words), "word_chars": chars, "n_symbols": len(document) - len(document.translate(None, _SYMBOLS)),
                 "n_dup_lines": repeated_lines(document), "n_repeat_words": repeated_words(words),
+                "text_hash": xxhash.xxh64_intdigest(document) - (1 << 63),
             } | token_figures(ids, chars, np.pad(fallback, (0, size - len(fallback))))
 
         return scan
@@ -117,7 +119,8 @@ def quality(docs: DataFrame, keep: list[str], text: str = "text", group: str = "
     base_failed = (F.col("found.n_words") < FEWEST_WORDS) | (100 * F.col("found.n_repeat_words") > MOST_REPEATED_PERCENT * F.col("found.n_words"))
     figures = figures.select("row", "found", base_failed.alias("base_failed"), F.coalesce(F.col("row").getField(group).cast("string"), F.lit("")).alias("band"))
     quartiles = [F.percentile_approx(f"found.{x}", [0.25, 0.75], 1000).alias(x) for x in LEAST_REACH]
-    bands = figures.where("not base_failed").groupBy("band").agg(*quartiles)
+    distinct = figures.where("not base_failed").groupBy("band", "found.text_hash").agg(F.first("found").alias("found"))
+    bands = distinct.groupBy("band").agg(*quartiles)
     bands = stored(bands.select("band", F.struct(*LEAST_REACH).alias("quartiles")), "quality")
     few = bands.limit(MOST_BROADCAST + 1).count() <= MOST_BROADCAST
     joined = figures.join(F.broadcast(bands) if few else bands, "band", "left")
@@ -125,7 +128,7 @@ def quality(docs: DataFrame, keep: list[str], text: str = "text", group: str = "
     def inside(name: str, low: bool, high: bool):
         own, q1, q3 = F.col(f"found.{name}"), F.col(f"quartiles.{name}")[0], F.col(f"quartiles.{name}")[1]
         if name == "chars_per_token":
-            width = MEAN_REACH * (q3 - q1) + MEAN_ERROR / F.sqrt(F.greatest("found.n_words", F.lit(1)))
+            width = F.greatest(MEAN_REACH * (q3 - q1), F.lit(LEAST_REACH[name])) + MEAN_ERROR / F.sqrt(F.greatest("found.n_words", F.lit(1)))
         else:
             width = F.greatest(reach * (q3 - q1), F.lit(LEAST_REACH[name]))
         return (own >= q1 - width if low else F.lit(True)) & (own <= q3 + width if high else F.lit(True))
