@@ -26,9 +26,6 @@ SENTENCES = {
     "this work is licensed under the gnu general public license version 3": "gpl3-grant",
     "licensed under the gnu general public license version 3": "gpl3-grant",
     "licensed under the gnu general public license version 2": "gpl2-grant",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "gpl3-later",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version": "gpl2-later",
-    "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose": "gpl-warranty",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd-grant",
     "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd-source",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
@@ -37,7 +34,16 @@ SENTENCES = {
     "licensed under cc by-sa 4.0": "cc-by-sa-4-grant",
     "licensed under cc by 4.0": "cc-by-4-grant",
     "this work is licensed under a creative commons attribution 4.0 international license": "cc-by-4-grant",
+    "this source code form is subject to the terms of the mozilla public license v": "mpl2-grant",
+    "if a copy of the mpl was not distributed with this file you can obtain one at http://mozilla.org/mpl/2.0/": "mpl2-copy",
+    "if a copy of the mpl was not distributed with this file you can obtain one at https://mozilla.org/mpl/2.0/": "mpl2-copy",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies": "isc-grant",
+    "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies": "isc-grant",
+    "to the extent possible under law the author s have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide": "cc0-grant",
+    "licensed under cc0 1.0": "cc0-grant",
+    "this work is licensed under cc0 1.0 universal": "cc0-grant",
     "all rights reserved": "reserved",
+    "without even the implied warranty of merchantability or fitness for a particular purpose": "gnu-implied",
 }
 
 #: (licence, its sentence identifiers in order); longer rules stand before those they contain.
@@ -45,10 +51,6 @@ RULES = (
     ("Apache-2.0", ("apache2-grant", "apache2-compliance", "apache2-copy")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
-    ("GPL-3.0-or-later", ("gpl3-later", "gpl-warranty")),
-    ("GPL-2.0-or-later", ("gpl2-later", "gpl-warranty")),
-    ("GPL-3.0-or-later", ("gpl3-later",)),
-    ("GPL-2.0-or-later", ("gpl2-later",)),
     ("Apache-2.0", ("apache2-grant",)),
     ("MIT", ("mit-grant", "mit-notice")),
     ("MIT", ("mit-grant",)),
@@ -58,9 +60,58 @@ RULES = (
     ("CC-BY-NC-4.0", ("cc-by-nc-4-grant",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-4-grant",)),
     ("CC-BY-4.0", ("cc-by-4-grant",)),
+    ("MPL-2.0", ("mpl2-grant", "mpl2-copy")),
+    ("MPL-2.0", ("mpl2-grant",)),
+    ("ISC", ("isc-grant",)),
+    ("CC0-1.0", ("cc0-grant",)),
     ("proprietary", ("reserved",)),
 )
 
+#: The GNU licences: short name, full name, versions.
+_GNU = (
+    ("GPL", "gnu general public license", ("3", "2")),
+    ("LGPL", "gnu lesser general public license", ("3", "2.1")),
+    ("LGPL", "gnu library general public license", ("2",)),
+    ("AGPL", "gnu affero general public license", ("3",)),
+)
+
+
+def _gnu_notices() -> tuple[dict[str, str], list[tuple[str, tuple[str, ...]]]]:
+    """Sentences and rules of the GNU notices.
+
+    Notices differ in where they have a comma, a colon or a semicolon. The last two end a sentence,
+    so each notice is known in its parts and as a whole.
+    """
+    sentences, rules = {}, {}
+    for short, full, versions in _GNU:
+        terms = f"you can redistribute it and or modify it under the terms of the {full} as published by the free software foundation"
+        sentences[f"see the {full} for more details"] = "gnu-details"
+        for version in versions:
+            name = f"{short}-{version if '.' in version else version + '.0'}"
+            for kind, ends in (("or-later", [f"either version {version} of the license or at your option any later version"]), ("only", [f"version {version} of the license", f"version {version}"])):
+                whole, part = f"{name}-{kind}", f"gnu-{version}-{kind}"
+                for end in ends:
+                    sentences[end] = part
+                    for start in ("", "this program is free software ", "this library is free software "):
+                        sentences[start + terms] = f"{short}-terms"
+                        sentences[f"{start}{terms} {end}"] = whole
+                for own in ((whole,), (f"{short}-terms", part)):
+                    rules[own] = whole
+    for thing in ("program", "library"):
+        sentences[f"this {thing} is distributed in the hope that it will be useful but without any warranty"] = "gnu-warranty"
+    tails = (("gnu-warranty", "gnu-implied", "gnu-details"), ("gnu-warranty", "gnu-implied"), ())
+    return sentences, [(licence, own + tail) for tail in tails for own, licence in rules.items()]
+
+
+_gnu_sentences, _gnu_rules = _gnu_notices()
+SENTENCES |= _gnu_sentences
+RULES = (*_gnu_rules, *RULES)
+
+#: A line that names licences by their SPDX identifiers, and older identifiers for the same licences.
+_NAME = r"\(*[A-Za-z0-9](?:[A-Za-z0-9.+-]*[A-Za-z0-9+])?\)*"
+_SPDX = re.compile(rf"SPDX-License-Identifier:[ \t]*({_NAME}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_NAME})*)")
+_OLDER = re.compile(r"((?:A|L)?GPL-\d\.\d)(\+?)")
+
 _END = re.compile(r"[.!?;](?=\s|$)|:(?=\s)|\n\s*\n")
 _MARKS = re.compile(r"""[,;()"'*#<>|=\s]+|:(?=\s)|//+(?=\s)|(?<=\s)-+(?=\s)|(?<=\band)/(?=or\b)""")
 
@@ -92,12 +143,20 @@ def licence_sentences(text: str) -> list[tuple[str, int, int]]:
                     found.append((SENTENCES[own], start, end))
                     break
         at = end + 1
-    return found
+    for line in _SPDX.finditer(text):
+        # what follows WITH is an exception, not a licence
+        for name in re.finditer(r"(?<!WITH)[ \t(]+([^\s()]+)", " " + re.sub(r"[ \t]+", " ", line[1])):
+            if name[1] not in ("AND", "OR", "WITH"):
+                older = _OLDER.fullmatch(name[1])
+                own = f"{older[1]}-{'or-later' if older[2] else 'only'}" if older else name[1]
+                found.append((f"spdx:{own}", line.start(), line.end()))
+    return sorted(found, key=lambda x: x[1])
 
 
 def match_rules(ids: list[str]) -> tuple[list[str], list[str]]:
     """Licences in text order, and the identifiers that no rule has used."""
-    free, named = list(ids), []
+    named = [(k, x.removeprefix("spdx:")) for k, x in enumerate(ids) if x.startswith("spdx:")]
+    free = [None if x.startswith("spdx:") else x for x in ids]
     for licence, rule in RULES:
         k = 0
         while k + len(rule) <= len(free):
