@@ -20,7 +20,7 @@ from taxilens.llm.rows import annotate, column, map_batches
 
 #: Trigrams are counted in so many hash buckets.
 BUCKETS = 1 << 15
-#: About so many labelled texts of each language are learned from.
+#: About so many distinct labelled texts of each language are learned from.
 TEXTS_PER_LANGUAGE = 2_000
 #: Cost of one more language, in units of half the logarithm of the number of trigrams. Trigrams
 #: overlap, so each counts for about a third of an independent observation.
@@ -97,13 +97,14 @@ class LanguageModel:
 def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Trigram distributions of every language that labels a text.
 
-    About ``texts_per_language`` texts of each are taken by the hash of the text; rows without a
-    language or a text teach nothing. The driver gets one count per language and bucket.
+    About ``texts_per_language`` distinct texts of each are taken by the hash of the text, or all if
+    there are fewer; copies count once. Rows without a language or a text teach nothing. The driver gets one count per language and bucket.
     """
     rows = labelled.select(column(lang).cast("string").alias("lang"), column(text).cast("string").alias("text")).where("lang is not null and text is not null")
-    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-    place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    chosen = rows.join(sizes, "lang").where(place < texts_per_language / F.col("n")).select("lang", "text")
+    rows = rows.withColumn("hash", F.xxhash64("text"))
+    sizes = rows.select("lang", "hash").distinct().groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    place = F.pmod("hash", F.lit(1_000_000_007)) / 1_000_000_007
+    chosen = rows.join(sizes, "lang").where(place < texts_per_language / F.col("n")).groupBy("lang", "hash").agg(F.first("text").alias("text")).select("lang", "text")
 
     def run(batches):
         totals: dict[str, np.ndarray] = {}
