@@ -90,4 +90,4 @@ def repeated_strings(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_passages(spark: SparkSession, tables: str) -> DataFrame:
     """The passages of 50 words or more of each document that other documents nearly repeat."""
     found = passages.repeated_passages(TableFolder(spark, tables).table("documents"), ["doc_id"])
-    return found.select("row.doc_id", "copy_of", "copies", F.size("passages").alias("n_passages"), "passages")
+    return found.select("row.doc_id", "copy_of", "copies", "component", "links", F.size("passages").alias("n_passages"), "passages")
