@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxilens.llm import alignment, language, licences, packing, passages, pieces, quality, runs, secrets, simhash, suffixes, wavelet
 from taxilens.llm import contamination as contaminated
-from taxilens.llm import language, licences, packing, passages, quality, secrets, simhash, suffixes, wavelet
 from taxilens.session import run_folder
 from taxilens.sources.tables import TableFolder
 
@@ -91,3 +91,34 @@ def near_duplicate_passages(spark: SparkSession, tables: str) -> DataFrame:
     """The passages of 50 words or more of each document that other documents nearly repeat."""
     found = passages.repeated_passages(TableFolder(spark, tables).table("documents"), ["doc_id"])
     return found.select("row.doc_id", "copy_of", "copies", "component", "links", F.size("passages").alias("n_passages"), "passages")
+
+
+def piece_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """The SentencePiece ids of each document, as a checksum, and that of the text they give back."""
+    found = pieces.encoded(TableFolder(spark, tables).table("documents"), ["doc_id"], give_back=True)
+    return found.select("row.doc_id", F.size("found.ids").cast("bigint").alias("n_tokens"), _sha256(F.array_join(F.col("found.ids").cast("array<string>"), ",")).alias("ids_sha256"), _sha256("found.text").alias("decoded_sha256"))
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words per document: how many, the one with most periods, and checksums.
+
+    Of runs with as many periods, the first counts, then the one with the shorter period.
+    """
+    found = runs.periodic_runs(docs, ["doc_id"])
+    more = "x.length * y.period <=> y.length * x.period"
+    before = "x.length * y.period > y.length * x.period or (x.length * y.period = y.length * x.period and (x.start, x.period) < (y.start, y.period))"
+    top = F.expr(f"array_sort(found.runs, (x, y) -> case when {more} and x.start = y.start and x.period = y.period then 0 when {before} then -1 else 1 end)")
+    found = found.select("row", "found", F.try_element_at(top, F.lit(1)).alias("top"))
+    lines = F.expr("array_join(transform(found.runs, x -> concat(x.start, ',', x.length, ',', x.period, '\n')), '')")
+    return found.select(
+        "row.doc_id", F.size("found.runs").cast("bigint").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"), _sha256(lines).alias("runs_sha256"), _sha256("found.collapsed").alias("collapsed_sha256"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in each document, and how usual its links are."""
+    found = alignment.aligned(TableFolder(spark, tables).table("documents"), ["doc_id"])
+    groups = F.when(F.col("found.n_a") > 0, _sha256("found.groups")).otherwise("").alias("groups_sha256")
+    rows = alignment.scored(found.select("row.doc_id", "found.n_a", "found.n_b", "found.n_groups", groups, "found.links"))
+    return rows.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

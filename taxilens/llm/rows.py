@@ -56,29 +56,38 @@ def map_batches(df: DataFrame, run: Callable, schema: T.StructType | str) -> Dat
     return df.mapInArrow(run, schema)
 
 
-def annotate(df: DataFrame, text: str, make: Callable[[], Callable[[bytes], dict]], found: str, keep: Iterable[str]) -> DataFrame:
+def annotate_batches(df: DataFrame, text: str, make: Callable[[], Callable[[list], pa.Array]], found: str, keep: Iterable[str]) -> DataFrame:
     """One row per input row: the ``keep`` columns in ``row``, the result for its text in ``found``.
 
-    ``make`` runs once per task and returns the function that maps the UTF-8 bytes of a text (None
-    for null) to the fields of ``found``, a DDL schema.
+    ``make`` runs once per task and returns the function that maps a list of texts, as UTF-8 bytes
+    (None for null), to an array of ``found``, a DDL schema.
     """
     keep = list(keep)
     row = F.struct(*[column(c) for c in keep]).alias("row")
     source = df.select(row) if text in keep else df.select(row, column(text).cast("binary").alias("text"))
     result = T.StructType.fromDDL(found)
-    arrow = to_arrow_type(result)
 
     def run(batches):
         scan = make()
         for batch in batches:
             for part in (batch.slice(k, ROWS_AT_ONCE) for k in range(0, len(batch), ROWS_AT_ONCE)):
                 own = part.column(1) if text not in keep else pc.struct_field(part.column(0), [keep.index(text)]).cast(pa.binary())
-                values = pa.array([scan(x) for x in own.to_pylist()], type=arrow)
-                yield pa.RecordBatch.from_arrays([part.column(0), values], ["row", "found"])
+                yield pa.RecordBatch.from_arrays([part.column(0), scan(own.to_pylist())], ["row", "found"])
 
     return map_batches(source, run, T.StructType([source.schema["row"], T.StructField("found", result)]))
 
 
+def annotate(df: DataFrame, text: str, make: Callable[[], Callable[[bytes], dict]], found: str, keep: Iterable[str]) -> DataFrame:
+    """``annotate_batches`` with a function of one text, which returns the fields of ``found``."""
+    arrow = to_arrow_type(T.StructType.fromDDL(found))
+
+    def make_all():
+        scan = make()
+        return lambda texts: pa.array([scan(x) for x in texts], type=arrow)
+
+    return annotate_batches(df, text, make_all, found, keep)
+
+
 def with_text(found: DataFrame, columns: list[str], text: str, changed: Column) -> DataFrame:
     """The kept columns of annotated documents, with ``changed`` as their text where it is not null.
 

@@ -24,7 +24,7 @@ _CHUNK = re.compile(rf"[ \n]?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[{_SPACE},.])|[ \n]?[^{_
 _WORD = re.compile(r"(\n?)( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The character by which byte-level vocabularies write each byte: itself if it prints, else the next from 256 on."""
     prints = {*range(33, 127), *range(161, 173), *range(174, 256)}
     hidden = [b for b in range(256) if b not in prints]
@@ -75,7 +75,7 @@ def text_encoder(path: str) -> Callable[[str], bytes]:
 
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
-        merge, letters = tokenizer.model.tokenize, _byte_letters()
+        merge, letters = tokenizer.model.tokenize, byte_letters()
         folds = tokenizer.encode(" Ab", add_special_tokens=False).ids == tokenizer.encode("ab", add_special_tokens=False).ids
 
         def encode(piece: str) -> bytes:
