@@ -79,6 +79,19 @@ def pickup_date(pickup: Column | str = PICKUP) -> Column:
     return F.to_date(_col(pickup))
 
 
+def hour_start(ts: Column | str = PICKUP) -> Column:
+    """The start of the clock hour, wall clock."""
+    c = _col(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
+def wall_micros(ts: Column | str = PICKUP) -> Column:
+    """Microseconds since 1970 on the wall clock, whatever the session's time zone."""
+    c = _col(ts)
+    part = F.extract(F.lit("SECOND"), c) * F.lit(1_000_000)
+    return F.unix_timestamp(c) * F.lit(1_000_000) + part.cast("bigint") % F.lit(1_000_000)
+
+
 # Raw-row expressions of the derived columns that cleaning rules test, for checks that run before
 # (or without) deriving them.
 RAW_EXPRESSIONS = {

@@ -74,3 +74,20 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         fs.mkdirs(hpath)
+
+
+def _on_file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is at ``path``, on whatever file system that is."""
+    fs, hpath = _on_file_system(spark, path)
+    return fs.exists(hpath)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself has made."""
+    fs, hpath = _on_file_system(spark, path)
+    fs.delete(hpath, True)

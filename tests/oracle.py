@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("trips", "zones", "file_listing", "expected_inputs")
+TABLES = ("trips", "zones", "file_listing", "expected_inputs", "trip_feed")
 
 
 def data_root() -> str:

@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 
 import oracle
-from taxilens.plans import checks, cleaning, models, profiles, refresh, reports, statistics, streams, zones
+from taxilens.plans import checks, cleaning, demand, feed, models, profiles, refresh, reports, statistics, streams, zones
 
-MODULES = (cleaning, zones, reports, profiles, statistics, checks, streams, refresh, models)
+MODULES = (cleaning, zones, reports, profiles, statistics, checks, streams, refresh, models, feed, demand)
 
 
 def jobs_with_sql():
