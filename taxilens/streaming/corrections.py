@@ -16,6 +16,8 @@ them. So a restart loses no trip and counts none twice, wherever the last run br
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,8 +82,8 @@ def apply_delivery(messages: DataFrame, batch: int, lookup: ZoneLookup, output_r
         totals.unpersist()
     state = spark.read.parquet(paths["totals"]).where("n > 0").cache()
     try:
-        for name, report in reports_from_state(state).items():
-            write_dataset(report, paths[name], single_file=True)
+        with ThreadPoolExecutor() as pool:  # small jobs, which mostly wait for their start
+            list(pool.map(lambda x: write_dataset(x[1], paths[x[0]], single_file=True), reports_from_state(state).items()))
     finally:
         state.unpersist()
     if new:
