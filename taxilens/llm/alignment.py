@@ -16,41 +16,29 @@ from pyspark.sql import functions as F
 from taxilens.llm.pieces import VOCABULARY as B_VOCABULARY
 from taxilens.llm.pieces import piece_model
 from taxilens.llm.rows import annotate_batches, stored
-from taxilens.llm.vocabulary import byte_letters, text_encoder, vocabulary_file
+from taxilens.llm.vocabulary import rank_encoder, vocabulary_file
 
-A_VOCABULARY = "byte_bpe_50k.json"
+A_VOCABULARY = "byte_bpe_50k.tiktoken"
 #: Different pairs of ids whose counts are sent to every task, 16 bytes each; more are joined by a shuffle.
 BROADCAST_PAIRS = 2_000_000
 
 FOUND = "n_a bigint, n_b bigint, n_groups bigint, groups string, links array<struct<a: int, b: int, n: int>>"
 
 
-def byte_level_bytes(path: str) -> list[bytes]:
-    """The bytes that each id of a byte-level vocabulary stands for."""
-    from tokenizers import Tokenizer
-
-    names = Tokenizer.from_file(path).get_vocab()
-    letters = {x: k for k, x in enumerate(byte_letters())}
-    found = [b""] * (max(names.values()) + 1)
-    for name, k in names.items():
-        found[k] = bytes(map(letters.__getitem__, name))
-    return found
-
-
 def common_cuts(a_ends: list[int], b_ends: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of the tokens on both sides that end at the same byte, in order."""
     a_at = dict(zip(a_ends, range(len(a_ends)), strict=True))
     b_at = dict(zip(b_ends, range(len(b_ends)), strict=True))
     common = sorted(a_at.keys() & b_at.keys())
-    return np.array([a_at[k] for k in common], np.int64), np.array([b_at[k] for k in common], np.int64)
+    return tuple(np.fromiter(map(own.__getitem__, common), np.int64, len(common)) for own in (a_at, b_at))
 
 
 class Aligner:
     """Aligns the byte-level ids of a blank and a text with the piece ids of the text."""
 
     def __init__(self, a_path: str, b_path: str):
-        self.a_encode, self.b_model = text_encoder(a_path), piece_model(b_path)
-        self.a_bytes, self.b_bytes = byte_level_bytes(a_path), self.b_model.bytes
+        (self.a_encode, self.a_bytes), self.b_model = rank_encoder(a_path), piece_model(b_path)
+        self.b_bytes = self.b_model.bytes
         self.a_lengths, self.b_lengths = (np.fromiter(map(len, x), np.int64, len(x)) for x in (self.a_bytes, self.b_bytes))
         # each id with the mark that follows it: within a group, and at the end of its half
         self.names = [f"{k}{mark}" for own, marks in ((self.a_bytes, ",|"), (self.b_bytes, ",;")) for mark in marks for k in range(len(own))]
@@ -74,10 +62,10 @@ class Aligner:
         counts, listed, keys, times = [], [], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         read = [x.decode("utf-8", "replace") for x in own]
         for text, data, b in zip(read, own, self.b_model.encode(read), strict=True):
-            a = np.frombuffer(self.a_encode(" " + text) if text else b"", "<u4").astype(np.int64)
+            a = np.array(self.a_encode(" " + text) if text else [], np.int64)
             b = np.frombuffer(b, "<u4").astype(np.int64)
-            whole = b" " + data
-            if not text or any(b"".join(map(x.__getitem__, ids.tolist())) != whole for x, ids in ((self.a_bytes, a), (self.b_bytes, b))):
+            # both write a text as it is, but for the piece model's sign for a blank, which is longer
+            if not text or text.encode() != data or self.b_lengths[b].sum() != len(data) + 1:
                 counts.append((0, 0, 0, 0))
                 listed.append("")
                 continue

@@ -7,6 +7,7 @@ those of one call over the whole text.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 import struct
@@ -24,7 +25,7 @@ _CHUNK = re.compile(rf"[ \n]?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[{_SPACE},.])|[ \n]?[^{_
 _WORD = re.compile(r"(\n?)( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
-def byte_letters() -> list[str]:
+def _byte_letters() -> list[str]:
     """The character by which byte-level vocabularies write each byte: itself if it prints, else the next from 256 on."""
     prints = {*range(33, 127), *range(161, 173), *range(174, 256)}
     hidden = [b for b in range(256) if b not in prints]
@@ -75,7 +76,7 @@ def text_encoder(path: str) -> Callable[[str], bytes]:
 
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
-        merge, letters = tokenizer.model.tokenize, byte_letters()
+        merge, letters = tokenizer.model.tokenize, _byte_letters()
         folds = tokenizer.encode(" Ab", add_special_tokens=False).ids == tokenizer.encode("ab", add_special_tokens=False).ids
 
         def encode(piece: str) -> bytes:
@@ -97,6 +98,22 @@ def text_encoder(path: str) -> Callable[[str], bytes]:
     return lambda text: b"".join(map(ids, _CHUNK.findall(text)))
 
 
+# How the byte-level vocabularies that are stored as ranks split a text before merging.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def rank_encoder(path: str) -> tuple[Callable[[str], list[int]], list[bytes]]:
+    """Text -> ids by a file of byte-level ranks, and the bytes of each id; there are no special tokens."""
+    from tiktoken import Encoding
+
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(name): int(rank) for name, rank in map(bytes.split, lines)}
+    names = [b""] * (max(ranks.values()) + 1)
+    for name, rank in ranks.items():
+        names[rank] = name
+    return Encoding(os.path.basename(path), pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary, names
+
+
 def word_encoder(path: str) -> tuple[Callable[[list[bytes]], bytes], frozenset[int]]:
     """Words -> their ids by a sentencepiece model, and the model's byte-fallback ids."""
     from sentencepiece import SentencePieceProcessor

@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from taxilens.llm import alignment, queries
-from taxilens.llm.vocabulary import vocabulary_file
+from taxilens.llm.vocabulary import rank_encoder, vocabulary_file
 
 
 def ends(lengths):
@@ -20,10 +20,10 @@ def ends(lengths):
 @pytest.fixture(scope="module")
 def direct():
     """Text -> token counts, linked ids and groups."""
-    a_path, b_path = vocabulary_file(alignment.A_VOCABULARY), vocabulary_file(alignment.B_VOCABULARY)
+    a_path, b_path = vocabulary_file("byte_bpe_50k.json"), vocabulary_file(alignment.B_VOCABULARY)
     a_model, b_model = Tokenizer.from_file(a_path), SentencePieceProcessor(model_file=b_path)
     a_model.encode_special_tokens = True
-    spelled = alignment.byte_level_bytes(a_path)
+    spelled = rank_encoder(vocabulary_file(alignment.A_VOCABULARY))[1]
 
     def width(k):
         return 1 if b_model.is_byte(k) else len(b_model.id_to_piece(k).replace("▁", " ").encode())
