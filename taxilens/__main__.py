@@ -1,5 +1,6 @@
-"""Command line: run a refresh, a streaming refresh, an output audit or an input check.
+"""Command line: run a refresh, a checked run, a streaming refresh, an output audit or an input check.
 
+    python -m taxilens run --trips <path> --zones <path> --output <folder> --expected <manifest.parquet> --listing <listing.parquet>
     python -m taxilens refresh --trips <path> --zones <zone_lookup.csv> --output <folder>
     python -m taxilens stream --trips <landing folder> --zones <path> --output <folder> --checkpoints <folder>
     python -m taxilens audit --output <folder>
@@ -33,6 +34,13 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--output", required=True, help="output folder; its four datasets are replaced")
     r.add_argument("--by-date", action="store_true", help="lay the detail out in one folder per pickup date")
 
+    k = sub.add_parser("run", help="check the inputs, refresh, audit and summarise the outputs, show the reports")
+    k.add_argument("--trips", required=True)
+    k.add_argument("--zones", required=True)
+    k.add_argument("--output", required=True)
+    k.add_argument("--expected", required=True, help="manifest table (dataset, path_prefix, required)")
+    k.add_argument("--listing", required=True, help="file listing table (path, modificationTime, length)")
+
     s = sub.add_parser("stream", help="incremental refresh over a landing folder")
     s.add_argument("--trips", required=True, help="landing folder of trip Parquet files")
     s.add_argument("--zones", required=True)
@@ -53,20 +61,30 @@ def _parser() -> argparse.ArgumentParser:
 
 def run(args: argparse.Namespace, spark: SparkSession) -> dict:
     from taxilens.operators import audit as A
+    from taxilens.plans import checks
     from taxilens.plans import refresh as RF
 
+    def rows(df) -> list[dict]:
+        return [r.asDict() for r in df.collect()]
+
+    if args.command == "run":
+        done = checks.checked_run(spark, args.trips, args.zones, args.output, spark.read.parquet(args.expected), spark.read.parquet(args.listing), inputs_needed=checks.REFRESH_INPUTS)
+        reports = {name: rows(report) for name, report in done.reports.items()}
+        return {"missing": [r.asDict() for r in done.missing], "counts": done.counts, "audit": rows(done.audit), "files": rows(done.summary), "reports": reports}
     if args.command == "refresh":
-        result = RF.full_refresh(spark, args.trips, args.zones, args.output, partition_by_date=args.by_date)
-        RF.require_complete_outputs(RF.audit_outputs(spark, args.output))
+        with checks.run_lock(spark, args.output):
+            result = RF.full_refresh(spark, args.trips, args.zones, args.output, partition_by_date=args.by_date)
+            RF.require_complete_outputs(RF.audit_outputs(spark, args.output))
         return {"counts": result.counts, "paths": result.paths}
     if args.command == "stream":
         from taxilens.streaming import refresh as SR
 
         zones = RF.read_zones(spark, args.zones)
-        run_ = SR.start_incremental_refresh(
-            spark, args.trips, zones, args.output, args.checkpoints, processing_time=args.every, max_files_per_trigger=args.max_files
-        )
-        run_.await_termination()
+        with checks.run_lock(spark, args.output):
+            run_ = SR.start_incremental_refresh(
+                spark, args.trips, zones, args.output, args.checkpoints, processing_time=args.every, max_files_per_trigger=args.max_files
+            )
+            run_.await_termination()
         return {"paths": run_.paths}
     if args.command == "audit":
         rows = RF.require_complete_outputs(RF.audit_outputs(spark, args.output))

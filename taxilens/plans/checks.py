@@ -108,9 +108,13 @@ def run_lock(spark: SparkSession, output_root: str):
 
 @dataclass
 class CheckedRun:
+    """What a run wrote, and the manifest entries without a usable file, required ones marked."""
+
     audit: DataFrame
     summary: DataFrame
     counts: dict
+    missing: list
+    reports: dict[str, DataFrame]
 
 
 def checked_run(
@@ -128,19 +132,21 @@ def checked_run(
     """One checked run: inputs, full refresh, audit, file summary.
 
     Stops before any write when a required manifest entry has no usable file (only entries named
-    in ``inputs_needed`` when given). Raises when an output is missing or a report covers a
+    in ``inputs_needed`` when given); every other missing entry is returned. Raises when an output is missing or a report covers a
     different number of trips than the detail.
     """
     run_id = run_id or f"run-{uuid.uuid4().hex[:12]}"
     run_date = run_date or dt.date.today()
-    A.require_inputs(A.missing_inputs(expected_inputs, landing_listing), inputs_needed)
+    missing = A.missing_inputs(expected_inputs, landing_listing)
+    A.require_inputs(missing, inputs_needed)
     with run_lock(spark, output_root):
         result = RF.full_refresh(spark, trips, zones, output_root)
         audit = RF.audit_outputs(spark, output_root)
         RF.require_complete_outputs(audit, result.counts["trips_kept"])
         summary = A.output_summary(spark, list_files(spark, output_root), local_path(output_root), run_id, run_date)
         summary.collect()
-    return CheckedRun(audit, summary, result.counts)
+    reports = {name: spark.read.parquet(result.paths[name]) for name in RF.REPORTS}
+    return CheckedRun(audit, summary, result.counts, missing.collect(), reports)
 
 
 # The inputs a refresh reads; other manifest entries are reported but do not stop a run.
