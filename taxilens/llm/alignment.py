@@ -8,6 +8,8 @@ a group together are linked, and the links of all texts tell which ids of the to
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -36,17 +38,20 @@ def common_cuts(a_ends: list[int], b_ends: list[int]) -> tuple[np.ndarray, np.nd
 class Aligner:
     """Aligns the byte-level ids of a blank and a text with the piece ids of the text."""
 
-    def __init__(self, a_path: str, b_path: str):
+    def __init__(self, a_path: str, b_path: str, digest: bool = False):
+        self.digest = digest
         (self.a_encode, self.a_bytes), self.b_model = rank_encoder(a_path), piece_model(b_path)
         self.b_bytes = self.b_model.bytes
         self.a_lengths, self.b_lengths = (np.fromiter(map(len, x), np.int64, len(x)) for x in (self.a_bytes, self.b_bytes))
         # each id with the mark that follows it: within a group, and at the end of its half
-        self.names = [f"{k}{mark}" for own, marks in ((self.a_bytes, ",|"), (self.b_bytes, ",;")) for mark in marks for k in range(len(own))]
+        self.names = [f"{k}{mark}".encode() for own, marks in ((self.a_bytes, ",|"), (self.b_bytes, ",;")) for mark in marks for k in range(len(own))]
 
-    def groups(self, a: np.ndarray, b: np.ndarray) -> tuple[str, np.ndarray, np.ndarray]:
+    def groups(self, a: np.ndarray, b: np.ndarray, b_ends: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray]:
         """The groups as text, ``a1,a2|b1;a3|b2,b3``, and the two ids that end each of them."""
-        a_cuts, b_cuts = common_cuts(np.cumsum(self.a_lengths[a]).tolist(), np.cumsum(self.b_lengths[b]).tolist())
-        a_sizes, b_sizes = np.diff(a_cuts, prepend=-1), np.diff(b_cuts, prepend=-1)
+        a_cuts, b_cuts = common_cuts(self.a_lengths[a].cumsum().tolist(), b_ends.tolist())
+        a_sizes, b_sizes = a_cuts + 1, b_cuts + 1
+        a_sizes[1:] -= a_cuts[:-1] + 1
+        b_sizes[1:] -= b_cuts[:-1] + 1
         # every group's ids of one side, then those of the other
         a_places = np.arange(len(a)) + np.repeat(b_cuts + 1 - b_sizes, a_sizes)
         b_places = np.arange(len(b)) + np.repeat(a_cuts + 1, b_sizes)
@@ -55,7 +60,7 @@ class Aligner:
         b_names[b_cuts] += len(self.b_bytes)
         order = np.empty(len(a) + len(b), np.int64)
         order[a_places], order[b_places] = a_names, b_names
-        return "".join(map(self.names.__getitem__, order.tolist()))[:-1], a[a_cuts], b[b_cuts]
+        return b"".join(map(self.names.__getitem__, order.tolist()))[:-1], a[a_cuts], b[b_cuts]
 
     def align(self, texts: list[bytes | None]) -> pa.StructArray:
         own = [x or b"" for x in texts]
@@ -64,34 +69,36 @@ class Aligner:
         for text, data, b in zip(read, own, self.b_model.encode(read), strict=True):
             a = np.array(self.a_encode(" " + text) if text else [], np.int64)
             b = np.frombuffer(b, "<u4").astype(np.int64)
+            b_ends = self.b_lengths[b].cumsum()
             # both write a text as it is, but for the piece model's sign for a blank, which is longer
-            if not text or text.encode() != data or self.b_lengths[b].sum() != len(data) + 1:
+            if not text or text.encode() != data or b_ends[-1] != len(data) + 1:
                 counts.append((0, 0, 0, 0))
-                listed.append("")
+                listed.append(b"")
                 continue
-            groups, a_last, b_last = self.groups(a, b)
+            groups, a_last, b_last = self.groups(a, b, b_ends)
             pairs, n = np.unique(a_last << 32 | b_last, return_counts=True)
             counts.append((len(a), len(b), len(a_last), len(pairs)))
-            listed.append(groups)
+            listed.append(sha256(groups).hexdigest().encode() if self.digest else groups)
             keys.append(pairs)
             times.append(n)
         n_a, n_b, n_groups, n_pairs = np.array(counts, np.int64).reshape(-1, 4).T
         pairs, n = np.concatenate(keys), np.concatenate(times)
         links = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in (pairs >> 32, pairs & 0xFFFFFFFF, n)], ["a", "b", "n"])
         links = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n_pairs)]), pa.int32()), links)
-        return pa.StructArray.from_arrays([pa.array(n_a), pa.array(n_b), pa.array(n_groups), pa.array(listed, pa.string()), links], ["n_a", "n_b", "n_groups", "groups", "links"])
+        return pa.StructArray.from_arrays([pa.array(n_a), pa.array(n_b), pa.array(n_groups), pa.array(listed, pa.binary()).cast(pa.string()), links], ["n_a", "n_b", "n_groups", "groups", "links"])
 
 
-def aligned(docs: DataFrame, keep: list[str], text: str = "text", folder: str | None = None) -> DataFrame:
+def aligned(docs: DataFrame, keep: list[str], text: str = "text", folder: str | None = None, digest: bool = False) -> DataFrame:
     """Per document, ``row`` and ``found``: token counts, groups, and links between the tokenizers' ids.
 
     ``groups`` lists the groups in order, ids of both sides in decimal: ``a1,a2|b1;a3|b2,b3``. ``links``
-    counts each pair of ids that end a group together. A null or empty text, and one whose ids do not
+    counts each pair of ids that end a group together. The groups are several times as long as the text;
+    with ``digest`` only their SHA-256, in hexadecimal, leaves the task. A null or empty text, and one whose ids do not
     give back its bytes, has no tokens. Repeated rows repeat, an empty table gives an empty one, and a
     text of any length is aligned as a whole.
     """
     a_path, b_path = vocabulary_file(A_VOCABULARY, folder), vocabulary_file(B_VOCABULARY, folder)
-    return annotate_batches(docs, text, lambda: Aligner(a_path, b_path).align, FOUND, keep)
+    return annotate_batches(docs, text, lambda: Aligner(a_path, b_path, digest).align, FOUND, keep)
 
 
 def link_counts(rows: DataFrame, links: str = "links") -> DataFrame:

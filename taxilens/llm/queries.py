@@ -118,7 +118,6 @@ def run_summary(docs: DataFrame) -> DataFrame:
 
 def tokenizer_alignment(spark: SparkSession, tables: str) -> DataFrame:
     """How the tokens of two public tokenizers line up in each document, and how usual its links are."""
-    found = alignment.aligned(TableFolder(spark, tables).table("documents"), ["doc_id"])
-    groups = F.when(F.col("found.n_a") > 0, _sha256("found.groups")).otherwise("").alias("groups_sha256")
-    rows = alignment.scored(found.select("row.doc_id", "found.n_a", "found.n_b", "found.n_groups", groups, "found.links"))
+    found = alignment.aligned(TableFolder(spark, tables).table("documents"), ["doc_id"], digest=True)
+    rows = alignment.scored(found.select("row.doc_id", "found.n_a", "found.n_b", "found.n_groups", F.col("found.groups").alias("groups_sha256"), "found.links"))
     return rows.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
