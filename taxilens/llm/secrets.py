@@ -10,7 +10,8 @@ scope, so the join runs inside the scan and nothing is shuffled.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_right
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 ACCOUNT = re.compile(r"""\b(?i:user(?:name)?|login|account|client_?id|key_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@_.-]{3,})""", re.ASCII)
 BARE_KEY = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])[A-Za-z0-9+/]{32,}={0,2}(?![A-Za-z0-9+/_=-])")
-ENDPOINT = re.compile(r"""\b[a-z][a-z0-9+]*://[^\s"'<>]+""")
+SCHEME_START = re.compile(r"\b[a-z]")
+NOT_SCHEME = re.compile(r"[^a-z0-9+]")
+ADDRESS = re.compile(r"""://[^\s"'<>]+""")
 
 #: Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "account", "key", "endpoint")
@@ -38,14 +41,37 @@ def strong_spans(text: str) -> list[tuple[int, int, int]]:
     return found + [(m.start(), kind, m.end()) for kind, pattern in ((1, ACCESS), (2, HEX)) for m in pattern.finditer(text)]
 
 
-def _near(spans: list[tuple[int, int]], longest: int, start: int, end: int, reach: int) -> bool:
-    """Whether one of the sorted spans comes within ``reach`` characters of start..end."""
-    k = bisect_left(spans, (start - reach - longest, 0))
-    while k < len(spans) and spans[k][0] <= end + reach:
-        if spans[k][1] >= start - reach:
-            return True
-        k += 1
-    return False
+def endpoints(text: str) -> list[tuple[int, int]]:
+    """Start and end of every address with a scheme, each found from its ``://`` outwards.
+
+    A scheme holds letters, digits and plus signs, so no stretch of text is looked at twice.
+    """
+    found, at, colon = [], 0, text.find("://")
+    while colon >= 0:
+        start = colon
+        while start > at and not NOT_SCHEME.match(text, start - 1):
+            start -= 1
+        scheme = SCHEME_START.search(text, start, colon)
+        address = ADDRESS.match(text, colon) if scheme else None
+        if address:
+            found.append((scheme.start(), address.end()))
+        at = address.end() if address else colon + 1
+        colon = text.find("://", at)
+    return found
+
+
+class _Reach:
+    """Spans by start, with the furthest end among each one and those before it."""
+
+    def __init__(self, spans: list[tuple[int, int]]):
+        spans = sorted(spans)
+        self.starts = [a for a, _ in spans]
+        self.ends = list(accumulate((b for _, b in spans), max))
+
+    def near(self, start: int, end: int, reach: int) -> bool:
+        """Whether one of the spans comes within ``reach`` characters of start..end."""
+        k = bisect_right(self.starts, end + reach)
+        return k > 0 and self.ends[k - 1] >= start - reach
 
 
 def linked_spans(text: str, strong: list[tuple[int, int, int]], reach: int) -> list[tuple[int, int, int]]:
@@ -58,13 +84,12 @@ def linked_spans(text: str, strong: list[tuple[int, int, int]], reach: int) -> l
         return []
     accounts = [(m.start(), 3, m.end()) for m in ACCOUNT.finditer(text)]
     parts = {
-        "secret": sorted((a, b) for a, kind, b in [*strong, *keys] if kind != 1),
-        "id": sorted((a, b) for a, kind, b in [*strong, *accounts] if kind in (1, 3)),
+        "secret": _Reach([(a, b) for a, kind, b in [*strong, *keys] if kind != 1]),
+        "id": _Reach([(a, b) for a, kind, b in [*strong, *accounts] if kind in (1, 3)]),
     }
-    longest = {name: max((b - a for a, b in spans), default=0) for name, spans in parts.items()}
     needs = {3: ("secret",), 4: ("id",), 5: ("id", "secret")}
-    weak = [*accounts, *keys, *((m.start(), 5, m.end()) for m in ENDPOINT.finditer(text))]
-    return [x for x in weak if all(_near(parts[name], longest[name], x[0], x[2], reach) for name in needs[x[1]])]
+    weak = [*accounts, *keys, *((a, 5, b) for a, b in endpoints(text))]
+    return [x for x in weak if all(parts[name].near(x[0], x[2], reach) for name in needs[x[1]])]
 
 
 def secrets(docs: DataFrame, keep: list[str], text: str = "text", reach: int = REACH, clean: bool = False) -> DataFrame:
