@@ -16,12 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxilens.llm.rows import annotate, column, map_batches
+from taxilens.llm.rows import annotate, column, map_batches, stored
 
 #: Trigrams are counted in so many hash buckets.
 BUCKETS = 1 << 15
 #: About so many distinct labelled texts of each language are learned from.
 TEXTS_PER_LANGUAGE = 2_000
+#: Languages whose counts are sent to every task; those of more languages are joined by a shuffle.
+BROADCAST_LANGUAGES = 100_000
 #: Cost of one more language, in units of half the logarithm of the number of trigrams. Trigrams
 #: overlap, so each counts for about a third of an independent observation.
 PENALTY = 6.0
@@ -98,11 +100,14 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", texts_per
     """Trigram distributions of every language that labels a text.
 
     About ``texts_per_language`` distinct texts of each are taken by the hash of the text, or all if
-    there are fewer; copies count once. Rows without a language or a text teach nothing. The driver gets one count per language and bucket.
+    there are fewer; copies count once. Rows without a language or a text teach nothing. Texts outside the
+    sample are not shuffled. The driver gets one count per language and bucket.
     """
     rows = labelled.select(column(lang).cast("string").alias("lang"), column(text).cast("string").alias("text")).where("lang is not null and text is not null")
     rows = rows.withColumn("hash", F.xxhash64("text"))
-    sizes = rows.select("lang", "hash").distinct().groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    sizes = stored(rows.select("lang", "hash").distinct().groupBy("lang").agg(F.count(F.lit(1)).alias("n")), "languages")
+    if sizes.count() <= BROADCAST_LANGUAGES:
+        sizes = F.broadcast(sizes)
     place = F.pmod("hash", F.lit(1_000_000_007)) / 1_000_000_007
     chosen = rows.join(sizes, "lang").where(place < texts_per_language / F.col("n")).groupBy("lang", "hash").agg(F.first("text").alias("text")).select("lang", "text")
 
