@@ -3,7 +3,8 @@
 Each round links every node to the smallest node it can see, first for its larger neighbours, then
 for its smaller ones. Paths at least halve, so few rounds are needed, and no node's neighbours are
 ever gathered in one place: a node with very many links is one row in an aggregate and a skewed key
-in a join that adaptive execution splits.
+in a join. The aggregate is stored first, since adaptive execution splits skewed keys only between
+two sides that are read and shuffled as they are.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from taxilens.llm.rows import stored
 def _relink(links: DataFrame) -> DataFrame:
     """(node, other) -> (other, smallest neighbour or node itself)."""
     least = links.groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("node", "least").alias("least"))
-    return links.join(least, "node")
+    return links.join(stored(least, "components"), "node")
 
 
 def _state(links: DataFrame) -> tuple:

@@ -23,6 +23,8 @@ from taxilens.llm.rows import annotate, map_batches, stored
 SHINGLE_WORDS, DISTANCE = 4, 4
 #: Segments that a pair within the distance leaves intact at least.
 INTACT = 3
+#: Fingerprints with three common segments that one task compares; larger groups are cut into blocks.
+GROUP = 20_000
 SEED = 42
 _BLOCK = 1 << 16
 
@@ -93,25 +95,36 @@ def _signed(x: int) -> int:
     return x - (1 << 64) if x >> 63 else x
 
 
-def similar_prints(prints: DataFrame, distance: int) -> DataFrame:
-    """Links (``node``, ``other``) between the distinct fingerprints (``print``, bigint)."""
+def similar_prints(prints: DataFrame, distance: int, group: int = GROUP) -> DataFrame:
+    """Links (``node``, ``other``) between the distinct fingerprints (``print``, bigint).
+
+    A group of over ``group`` fingerprints is dealt into blocks, and every two blocks meet in a task
+    of their own, so no task holds more than about twice the size of a block.
+    """
     choices = [sum(x) for x in combinations(segments(distance), INTACT)]
     keys = F.array(*[F.struct(F.lit(k).alias("choice"), F.col("print").bitwiseAND(F.lit(_signed(m))).alias("bits")) for k, m in enumerate(choices)])
     grouped = prints.select("print", F.explode(keys).alias("key")).select("key.choice", "key.bits", "print")
-    ordered = grouped.repartition("choice", "bits").sortWithinPartitions("choice", "bits")
-
-    def links_of(choice, bits, own):
-        cuts = np.flatnonzero((choice[1:] != choice[:-1]) | (bits[1:] != bits[:-1])) + 1
+    sizes = grouped.groupBy("choice", "bits").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > group)
+    blocks = stored(sizes.select("choice", "bits", F.ceil(F.col("n") * 2 / group).cast("int").alias("blocks")), "simhash")
+    block = F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int")
+    # texts of one block meet in each of its pairs; there are at least three blocks
+    meetings = F.expr("transform(filter(sequence(0, blocks - 1), x -> x != block), x -> least(x, block) * blocks + greatest(x, block))")
+    grouped = grouped.join(blocks, ["choice", "bits"], "left").withColumn("block", block)
+    grouped = grouped.select("choice", "bits", F.explode(F.when(F.col("blocks").isNull(), F.array(F.lit(0))).otherwise(meetings)).alias("pair"), "print")
+    ordered = grouped.repartition("choice", "bits", "pair").sortWithinPartitions("choice", "bits", "pair")
+
+    def links_of(choice, bits, pair, own):
+        cuts = np.flatnonzero((choice[1:] != choice[:-1]) | (bits[1:] != bits[:-1]) | (pair[1:] != pair[:-1])) + 1
         starts, ends = np.concatenate([[0], cuts]), np.concatenate([cuts, [len(own)]])
         found = [x for a, b in zip(starts, ends, strict=True) if b - a > 1 for x in spanning_links(own[a:b], distance)]
         pairs = np.array(found, np.uint64).reshape(-1, 2).view(np.int64)
         return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["node", "other"])
 
     def run(batches):
-        kept: list[np.ndarray] = [np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.uint64)]
+        kept: list[np.ndarray] = [np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.uint64)]
         for batch in batches:
             own = [np.concatenate([old, new.to_numpy().view(old.dtype)]) for old, new in zip(kept, batch.columns, strict=True)]
-            last = np.flatnonzero((own[0] != own[0][-1]) | (own[1] != own[1][-1])) if len(own[0]) else []
+            last = np.flatnonzero(np.any([x != x[-1] for x in own[:3]], axis=0)) if len(own[0]) else []
             cut = last[-1] + 1 if len(last) else 0  # the last group may go on in the next batch
             if cut:
                 yield links_of(*(x[:cut] for x in own))
