@@ -110,21 +110,23 @@ def _place(batches):
         yield pa.RecordBatch.from_arrays([members, pa.array(np.repeat(batch.column(0).to_numpy(), widths)), pa.array(before - firsts, pa.int64())], ["member", "sequence_id", "offset"])
 
 
-def pack(pieces: DataFrame, capacity: int) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, items_per_task: int = ITEMS_PER_TASK) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``capacity``.
 
-    Every sequence is filled without gaps. Each round is stored, so a lost executor repeats no
-    earlier round, and a repeated task cannot deal its bins differently.
+    The pieces are dealt evenly over the tasks of the first round, so each sees the whole mix of
+    lengths however the documents are stored. Every sequence is filled without gaps. Each round is
+    stored, so a lost executor repeats no earlier round, and a repeated task cannot deal its bins
+    differently.
     """
     items = stored(pieces.select(F.col("length").alias("size"), F.array(F.struct(*pieces.columns)).alias("members")), "packing")
-    parts = max(1, -(-items.count() // ITEMS_PER_TASK))
-    items = items.coalesce(parts)
+    parts = max(1, -(-items.count() // items_per_task))
+    items = items.repartition(parts) if parts > 1 else items.coalesce(1)
     done = []
     while True:
         bins = stored(map_batches(items, _round(capacity), items.schema), "packing")
         full = F.col("size") >= capacity - SLACK
         left = bins.where(~full).count()
-        after = max(-(-parts // MERGE), -(-left // ITEMS_PER_TASK), 1)
+        after = max(-(-parts // MERGE), -(-left // items_per_task), 1)
         if parts == 1 or after >= parts or not left:
             done.append(bins)
             break
