@@ -21,19 +21,20 @@ SENTENCES = {
     "you may obtain a copy of the license at http://www.apache.org/licenses/license-2.0": "apache2-copy",
     "released under the mit license": "mit-grant",
     "licensed under the mit license": "mit-grant",
-    "this software is released under the mit license": "mit-grant",
+    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions": "mit-permission",
     "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit-notice",
-    "this work is licensed under the gnu general public license version 3": "gpl3-grant",
     "licensed under the gnu general public license version 3": "gpl3-grant",
     "licensed under the gnu general public license version 2": "gpl2-grant",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd-grant",
     "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd-source",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
-    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd-endorse",
+    "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd-endorse",
     "licensed under cc by-nc 4.0": "cc-by-nc-4-grant",
     "licensed under cc by-sa 4.0": "cc-by-sa-4-grant",
     "licensed under cc by 4.0": "cc-by-4-grant",
-    "this work is licensed under a creative commons attribution 4.0 international license": "cc-by-4-grant",
+    "licensed under a creative commons attribution 4.0 international license": "cc-by-4-grant",
+    "licensed under a creative commons attribution-sharealike 4.0 international license": "cc-by-sa-4-grant",
+    "licensed under a creative commons attribution-noncommercial 4.0 international license": "cc-by-nc-4-grant",
     "this source code form is subject to the terms of the mozilla public license v": "mpl2-grant",
     "if a copy of the mpl was not distributed with this file you can obtain one at http://mozilla.org/mpl/2.0/": "mpl2-copy",
     "if a copy of the mpl was not distributed with this file you can obtain one at https://mozilla.org/mpl/2.0/": "mpl2-copy",
@@ -41,7 +42,7 @@ SENTENCES = {
     "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies": "isc-grant",
     "to the extent possible under law the author s have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide": "cc0-grant",
     "licensed under cc0 1.0": "cc0-grant",
-    "this work is licensed under cc0 1.0 universal": "cc0-grant",
+    "licensed under cc0 1.0 universal": "cc0-grant",
     "all rights reserved": "reserved",
     "without even the implied warranty of merchantability or fitness for a particular purpose": "gnu-implied",
 }
@@ -52,6 +53,8 @@ RULES = (
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("Apache-2.0", ("apache2-grant",)),
+    ("MIT", ("mit-grant", "mit-permission", "mit-notice")),
+    ("MIT", ("mit-permission", "mit-notice")),
     ("MIT", ("mit-grant", "mit-notice")),
     ("MIT", ("mit-grant",)),
     ("MIT", ("mit-notice",)),
@@ -115,33 +118,47 @@ _OLDER = re.compile(r"((?:A|L)?GPL-\d\.\d)(\+?)")
 _END = re.compile(r"[.!?;](?=\s|$)|:(?=\s)|\n\s*\n")
 _MARKS = re.compile(r"""[,;()"'*#<>|=\s]+|:(?=\s)|//+(?=\s)|(?<=\s)-+(?=\s)|(?<=\band)/(?=or\b)""")
 
+#: "This project is licensed ..." says the same as "Licensed ...".
+_OPENING = re.compile(r"^(?:this|the) (?:[^ ]+ ){1,3}(?:is|are) (?=(?:licensed|released) under )")
+#: Who must not be named in endorsements differs from one notice to the next, and "Inc." ends a sentence.
+_HOLDER = re.compile(r"^(?:neither the name of .+? )?nor the names of (?:its|their|other|the) contributors ")
+
 FOUND = "licences array<string>, sentences array<struct<id: string, start: bigint, end: bigint>>, unmatched array<string>"
 
 
 def normal(sentence: str) -> str:
     """Lower-case words with single blanks between them, quotes, commas and comment marks dropped."""
-    return " ".join(_MARKS.sub(" ", f" {sentence.lower()} ").split()).rstrip(".")
+    return " ".join(_MARKS.sub(" ", f" {sentence.lower()} ").split())
+
+
+def known(sentence: str) -> str | None:
+    """The identifier of a sentence in normal form, whatever work or holder it names."""
+    own = _OPENING.sub("", sentence.rstrip("."))
+    return SENTENCES.get(_HOLDER.sub("nor the names of its contributors ", own))
 
 
-_LONGEST = max(map(len, SENTENCES)) * 2
+#: Longest sentence in normal form that is looked up; names may take some room.
+_LONGEST = max(map(len, SENTENCES)) + 200
 
 
 def licence_sentences(text: str) -> list[tuple[str, int, int]]:
     """(identifier, start, end) of every known sentence, in text order.
 
-    A sentence may begin at any line start, since prose before it need not end with a full stop.
+    A sentence may begin at any line start, since prose before it need not end with a full stop; the
+    first such start counts. Lines are read from the last one back, until they are too long together.
     """
     found, at = [], 0
     for end in [*(m.start() for m in _END.finditer(text)), len(text)]:
-        starts = [at]
-        while (line := text.find("\n", starts[-1], end)) >= 0:
-            starts.append(line + 1)
-        for start in starts:
-            if end - start <= _LONGEST:
-                own = normal(text[start:end])
-                if own in SENTENCES:
-                    found.append((SENTENCES[own], start, end))
-                    break
+        own, line_end, first = "", end, None
+        while line_end >= at and len(own) <= _LONGEST:
+            start = max(at, text.rfind("\n", at, line_end) + 1)
+            if line := normal(text[start:line_end]):
+                own = f"{line} {own}" if own else line
+                if len(own) <= _LONGEST and (name := known(own)):
+                    first = (name, start, end)
+            line_end = start - 1
+        if first:
+            found.append(first)
         at = end + 1
     for line in _SPDX.finditer(text):
         # what follows WITH is an exception, not a licence
