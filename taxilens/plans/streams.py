@@ -1,11 +1,11 @@
-"""Streaming jobs over a table folder: the trip file of the folder is read as a file stream."""
+"""Streaming jobs over a table folder: its trips, one file or a folder of files, are read as a file stream."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from taxilens.plans import sql as S
-from taxilens.session import run_folder
+from taxilens.session import is_folder, run_folder
 from taxilens.sources.tables import TableFolder
 from taxilens.streaming import refresh as SR
 from taxilens.streaming import windows as SW
@@ -13,11 +13,18 @@ from taxilens.streaming import windows as SW
 TRIP_FILES = "trips.parquet"
 
 
+def _trip_files(spark: SparkSession, tables: str) -> tuple[str, str | None]:
+    """The folder to stream the trips from, and the pattern of their file names if it holds other tables too."""
+    trips = TableFolder(spark, tables).path("trips")
+    return (trips, None) if is_folder(spark, trips) else (tables, TRIP_FILES)
+
+
 def incremental_refresh(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the folder's trips through the incremental refresh; returns the appended detail."""
     folder = TableFolder(spark, tables)
     root = run_folder(spark, "incremental")
-    paths = SR.incremental_refresh(spark, tables, folder.zones(), f"{root}/out", f"{root}/checkpoints", file_pattern=TRIP_FILES)
+    source, pattern = _trip_files(spark, tables)
+    paths = SR.incremental_refresh(spark, source, folder.zones(), f"{root}/out", f"{root}/checkpoints", file_pattern=pattern)
     return spark.read.parquet(paths["processed_trips"])
 
 
