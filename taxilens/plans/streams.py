@@ -34,7 +34,8 @@ INCREMENTAL_REFRESH_SQL = f"WITH {S.ENRICHED_TRIPS_CTE} SELECT {S.ENRICHED_COLUM
 def stream_windowed_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Kept trips and revenue per one-hour pickup window, maintained by a streaming query."""
     root = run_folder(spark, "windows")
-    out = SW.stream_windowed_counts(spark, tables, f"{root}/out", f"{root}/checkpoint", file_pattern=TRIP_FILES)
+    source, pattern = _trip_files(spark, tables)
+    out = SW.stream_windowed_counts(spark, source, f"{root}/out", f"{root}/checkpoint", file_pattern=pattern)
     return spark.read.parquet(out)
 
 

@@ -19,3 +19,8 @@ def assert_same_rows(one, other):
 def test_incremental_refresh_of_a_folder_of_trip_files(spark, small, scratch):
     found = streams.incremental_refresh(spark, trips_in_files(spark, small, scratch))
     assert_same_rows(found, streams.incremental_refresh(spark, small))
+
+
+def test_windowed_counts_of_a_folder_of_trip_files(spark, small, scratch):
+    found = streams.stream_windowed_counts(spark, trips_in_files(spark, small, scratch)).select("window_start", "window_end", "trip_count")
+    assert_same_rows(found, streams.stream_windowed_counts(spark, small).select("window_start", "window_end", "trip_count"))
