@@ -66,14 +66,22 @@ def rejected_trips(trips: DataFrame, rules: R.CleaningRules = R.TRIP_RULES) -> D
     return labelled.where(F.col("reject_reason").isNotNull())
 
 
+def rows_together(df: DataFrame) -> DataFrame:
+    """``df`` with equal rows in the same task, for grouping by all columns.
+
+    Grouping wide rows before they travel rarely merges any and holds all rows of a scan task in memory,
+    as many as its file has. Dealt first, they take the memory of one shuffle partition.
+    """
+    return df.repartition(*[F.col("`" + c.replace("`", "``") + "`") for c in df.columns])
+
+
 def duplicate_rows(df: DataFrame, count_name: str = "copies") -> DataFrame:
     """Distinct rows occurring more than once, identical in every column, with their count.
 
-    Grouping treats NULL as equal to NULL and NaN as equal to NaN. Identical rows are merged by the
-    partial aggregation in each task before the shuffle, so a row repeated very often never builds
-    one huge group.
+    Grouping treats NULL as equal to NULL and NaN as equal to NaN. Copies are counted as they arrive, so a
+    row repeated very often takes no more memory than any other.
     """
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_name)).where(F.col(count_name) > 1)
+    return rows_together(df).groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_name)).where(F.col(count_name) > 1)
 
 
 def month_bounds(month: str) -> tuple[dt.datetime, dt.datetime]:
