@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from taxilens.functions import columns as C
 from taxilens.operators.joins import small_side
+from taxilens.operators.quality import rows_together
 
 #: Two trips can share a taxi if they start within so many seconds and carry so many passengers at most.
 SHARE_SECONDS, SHARE_PASSENGERS = 300, 6
@@ -46,7 +47,7 @@ def shareable_trips(kept: DataFrame, zones: DataFrame, seconds: int = SHARE_SECO
     few enough passengers then decide; one more than ``seconds`` away is no partner. Hours are searched
     apart, each with the trips of the ``seconds`` around it.
     """
-    trips = kept.distinct()
+    trips = rows_together(kept).distinct()
     places = small_side(zones.where(F.col("service_zone") != NO_PLACE).select(F.col("LocationID").cast("bigint").alias("place")).distinct())
     keys = [C.PICKUP_ZONE_ID, C.DROPOFF_ZONE_ID]
     cells = trips.groupBy(*keys, C.wall_micros().alias("at"), F.col(C.PASSENGERS).alias("riders")).agg(F.count(F.lit(1)).alias("n"))

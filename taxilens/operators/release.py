@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxilens.functions import columns as C
+from taxilens.operators.quality import rows_together
 from taxilens.operators.zones import ZoneLookup
 
 #: Fewest trips that have to look alike.
@@ -23,7 +24,7 @@ def released_trips(kept: DataFrame, lookup: ZoneLookup, alike: int = ALIKE) -> D
     hour, 3 the boroughs and the date. Boroughs are NULL for ids without a zone, and NULLs are alike.
     """
     keys = [C.PICKUP_ZONE_ID, C.DROPOFF_ZONE_ID, "hour"]
-    trips = kept.distinct().select(C.PICKUP_ZONE_ID, C.DROPOFF_ZONE_ID, C.hour_start().alias("hour"), C.FARE)
+    trips = rows_together(kept).distinct().select(C.PICKUP_ZONE_ID, C.DROPOFF_ZONE_ID, C.hour_start().alias("hour"), C.FARE)
     cells = trips.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     for role, key in (("pickup", C.PICKUP_ZONE_ID), ("dropoff", C.DROPOFF_ZONE_ID)):
         cells = cells.join(lookup.dimension(role, [f"{role}_zone_id", f"{role}_borough"]), F.col(key) == F.col(f"{role}_zone_id"), "left").drop(f"{role}_zone_id")

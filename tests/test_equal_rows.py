@@ -11,7 +11,7 @@ from taxilens.operators.release import released_trips
 from taxilens.operators.zones import checked_lookup
 
 
-@pytest.mark.parametrize("name", ["copies"])
+@pytest.mark.parametrize("name", ["copies", "release"])
 def test_rows_are_dealt_before_they_are_grouped(spark, small, name):
     trips, zones = (spark.read.parquet(f"{small}/{x}.parquet") for x in ("trips", "zones"))
     df = duplicate_rows(trips) if name == "copies" else released_trips(clean.clean_trips(trips), checked_lookup(zones))
