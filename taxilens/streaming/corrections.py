@@ -1,17 +1,19 @@
 """Published trips kept current from a feed of reports, corrections and cancellations.
 
-Deliveries land as files and are read as a stream. Three things are kept under one output folder:
+Deliveries land as files and are read as a stream. Four things are kept under one output folder:
 
 * ``changes``: per delivery batch, the messages that became the latest of their trips. Its narrow
   columns say which message stands for a trip and on which pickup date the trip is published, so a
   correction finds the trip it replaces whatever date it moves to.
 * ``trips``: the published trips, one folder per pickup date. A batch rewrites only the dates that its
   trips leave or enter.
+* ``begun``: an empty folder for every batch that began to replace trips.
 * ``totals``: report totals per pickup date, and from them the borough, hourly and weekend reports.
 
-A batch may run again after a failure. Its changes depend only on earlier batches; the dates it
-rewrites are first written in full beside the published ones, and only a complete copy replaces
-them. So a restart loses no trip and counts none twice, wherever the last run broke off.
+A batch may run again after a failure, which can have left some dates half replaced. Its changes
+depend only on earlier batches and are complete before any trip is touched. So a batch that had begun
+takes the trips of its dates from all changes so far, and not from the published ones: a restart loses
+no trip and counts none twice, wherever the last run broke off.
 """
 
 from __future__ import annotations
@@ -25,16 +27,18 @@ from taxilens.functions import columns as C
 from taxilens.operators import feed
 from taxilens.operators.zones import ZoneLookup, checked_lookup
 from taxilens.plans.refresh import REPORTS
-from taxilens.session import path_exists, remove_folder
+from taxilens.session import ensure_folder, path_exists
 from taxilens.sinks.writers import write_dataset
 from taxilens.streaming.refresh import report_state, reports_from_state
 
 EARLIER_DATE = "earlier_date"
+#: Replaced trips whose ids are sent to every task, 8 bytes each.
+BROADCAST_IDS = 2_000_000
 
 
 def correction_paths(output_root: str) -> dict[str, str]:
     root = output_root.rstrip("/")
-    return {name: f"{root}/{name}" for name in ("changes", "staged", "trips", "totals", *REPORTS)}
+    return {name: f"{root}/{name}" for name in ("changes", "begun", "trips", "totals", *REPORTS)}
 
 
 def _changes(spark: SparkSession, messages: DataFrame, batch: int, path: str) -> DataFrame:
@@ -44,50 +48,58 @@ def _changes(spark: SparkSession, messages: DataFrame, batch: int, path: str) ->
         return newest.withColumn(EARLIER_DATE, F.lit(None).cast("date"))
     before = spark.read.parquet(path).where(F.col("batch") < batch).select(feed.TRIP_ID, feed.MESSAGE_ID, C.PICKUP_DATE)
     before = before.join(newest.select(feed.TRIP_ID), feed.TRIP_ID, "left_semi")
-    known = before.groupBy(feed.TRIP_ID).agg(F.max(F.struct(feed.MESSAGE_ID, C.PICKUP_DATE)).alias("known"))
-    later = F.col("known").isNull() | (F.col(feed.MESSAGE_ID) > F.col(f"known.{feed.MESSAGE_ID}"))
-    return newest.join(known, feed.TRIP_ID, "left").where(later).withColumn(EARLIER_DATE, F.col(f"known.{C.PICKUP_DATE}")).drop("known")
+    known = before.groupBy(feed.TRIP_ID).agg(F.max(feed.MESSAGE_ID).alias("known"), F.max_by(C.PICKUP_DATE, feed.MESSAGE_ID).alias(EARLIER_DATE))
+    later = F.col("known").isNull() | (F.col(feed.MESSAGE_ID) > F.col("known"))
+    return newest.join(known, feed.TRIP_ID, "left").where(later).drop("known")
+
+
+def _current_trips(changes: DataFrame, replaced: int, batch: int, dates: list, lookup: ZoneLookup, paths: dict[str, str], again: bool) -> DataFrame:
+    """All trips to publish on ``dates`` once the ``changes`` are made, of which ``replaced`` trips were known before."""
+    spark = changes.sparkSession
+    if again:
+        so_far = spark.read.parquet(paths["changes"]).where(F.col("batch") <= batch).drop("batch", EARLIER_DATE)
+        return feed.published_trips(feed.latest_messages(so_far).where(F.col(C.PICKUP_DATE).isin(dates)), lookup)
+    trips = feed.published_trips(changes.drop(EARLIER_DATE), lookup)
+    if not path_exists(spark, paths["trips"]):
+        return trips
+    current = spark.read.schema(trips.schema).parquet(paths["trips"]).where(F.col(C.PICKUP_DATE).isin(dates))
+    # only a trip known before can be among the published ones, and those are few
+    gone = changes.where(F.col(EARLIER_DATE).isNotNull()).select(feed.TRIP_ID)
+    gone = F.broadcast(gone) if replaced <= BROADCAST_IDS else gone
+    return trips.unionByName(current.join(gone, feed.TRIP_ID, "left_anti"))
 
 
 def apply_delivery(messages: DataFrame, batch: int, lookup: ZoneLookup, output_root: str) -> None:
     """Bring trips and reports up to date with one batch of messages; running it again changes nothing."""
     spark, paths = messages.sparkSession, correction_paths(output_root)
-    own = f"{paths['changes']}/batch={batch}"
+    own, begun = (f"{paths[name]}/batch={batch}" for name in ("changes", "begun"))
     write_dataset(_changes(spark, messages, batch, paths["changes"]), own)
     changes = spark.read.parquet(own)
-    touched = changes.select(F.explode(F.array(C.PICKUP_DATE, EARLIER_DATE)).alias("date")).where("date is not null").distinct()
-    dates = sorted(r["date"] for r in touched.collect())
+    moves = changes.groupBy(C.PICKUP_DATE, EARLIER_DATE).agg(F.count(F.lit(1)).alias("n"), F.count_if(feed.is_published()).alias("new")).collect()
+    dates = sorted({d for r in moves for d in (r[C.PICKUP_DATE], r[EARLIER_DATE]) if d is not None})
     if not dates:
         return
-    staged = f"{paths['staged']}/batch={batch}"
-    new = not path_exists(spark, f"{staged}/_SUCCESS")
-    if new:
-        trips = feed.published_trips(changes.drop(EARLIER_DATE), lookup)
-        if path_exists(spark, paths["trips"]):
-            current = spark.read.schema(trips.schema).parquet(paths["trips"]).where(F.col(C.PICKUP_DATE).isin(dates))
-            trips = trips.unionByName(current.join(changes.select(feed.TRIP_ID), feed.TRIP_ID, "left_anti"))
-        write_dataset(trips.hint("rebalance", C.PICKUP_DATE), staged, partition_by=[C.PICKUP_DATE])
-    schema = feed.published_trips(changes.drop(EARLIER_DATE), lookup).schema
-    trips = spark.read.schema(schema).parquet(staged)
+    trips = _current_trips(changes, sum(r["n"] for r in moves if r[EARLIER_DATE] is not None), batch, dates, lookup, paths, again=path_exists(spark, begun))
+    # a date that only loses trips may end up without any; writing no rows would leave the old ones
+    emptied = set(dates) - {r[C.PICKUP_DATE] for r in moves if r["new"]}
+    if emptied:
+        emptied -= {r[0] for r in trips.where(F.col(C.PICKUP_DATE).isin(list(emptied))).select(C.PICKUP_DATE).distinct().collect()}
+    ensure_folder(spark, begun)
     write_dataset(trips, paths["trips"], partition_by=[C.PICKUP_DATE], replace_partitions_only=True)
+    for date in sorted(emptied):
+        write_dataset(spark.createDataFrame([], trips.drop(C.PICKUP_DATE).schema), f"{paths['trips']}/{C.PICKUP_DATE}={date}", single_file=True)
+    trips = spark.read.schema(trips.schema).parquet(paths["trips"]).where(F.col(C.PICKUP_DATE).isin(dates))
     # a date without trips still has a row of totals, which replaces the old ones
     days = spark.createDataFrame([(d,) for d in dates], f"{C.PICKUP_DATE} date")
     hours = trips.select(C.PICKUP_DATE, "pickup_borough", C.pickup_hour().alias(C.PICKUP_HOUR), C.weekend_flag(C.day_of_week()).alias(C.IS_WEEKEND), C.DISTANCE, C.FARE, C.DURATION)
-    totals = days.join(report_state(hours, [C.PICKUP_DATE]), C.PICKUP_DATE, "left").na.fill(0, ["n"]).cache()
-    try:
-        write_dataset(totals.coalesce(1), paths["totals"], partition_by=[C.PICKUP_DATE], replace_partitions_only=True)
-        for row in totals.where("n = 0").select(C.PICKUP_DATE).collect():
-            write_dataset(trips.drop(C.PICKUP_DATE).limit(0), f"{paths['trips']}/{C.PICKUP_DATE}={row[0]}", single_file=True)
-    finally:
-        totals.unpersist()
-    state = spark.read.parquet(paths["totals"]).where("n > 0").cache()
+    totals = days.join(report_state(hours, [C.PICKUP_DATE]), C.PICKUP_DATE, "left").na.fill(0, ["n"])
+    write_dataset(totals.coalesce(1), paths["totals"], partition_by=[C.PICKUP_DATE], replace_partitions_only=True)
+    state = spark.read.parquet(paths["totals"]).where("n > 0").coalesce(1).cache()  # a few rows, rolled up without shuffles
     try:
         with ThreadPoolExecutor() as pool:  # small jobs, which mostly wait for their start
             list(pool.map(lambda x: write_dataset(x[1], paths[x[0]], single_file=True), reports_from_state(state).items()))
     finally:
         state.unpersist()
-    if new:
-        remove_folder(spark, staged)
 
 
 def apply_corrections(

@@ -82,6 +82,42 @@ def test_a_broken_batch_runs_again(spark, scratch, monkeypatch, broken_write):
     check(spark, scratch)
 
 
+def test_a_date_lost_while_it_was_replaced_comes_back(spark, scratch, monkeypatch):
+    lookup = checked_lookup(golden.zones(spark))
+    deliver(spark, lookup, scratch, 0, [m for m in MESSAGES if m[1] == 1] + [message(6, 1, 7)])
+    write = corrections.write_dataset
+
+    def breaking(df, path, **kw):
+        write(df, path, **kw)
+        if path == f"{scratch}/trips":  # as if the write had removed the old trips of a date and then failed
+            spark.createDataFrame([], df.drop("pickup_date").schema).write.mode("overwrite").parquet(f"{path}/pickup_date=2024-01-08")
+            raise OSError("made up for the test")
+
+    rest = [m for m in MESSAGES if m[1] > 1]
+    monkeypatch.setattr(corrections, "write_dataset", breaking)
+    with pytest.raises(OSError, match="made up"):
+        deliver(spark, lookup, scratch, 1, rest)
+    monkeypatch.setattr(corrections, "write_dataset", write)
+    deliver(spark, lookup, scratch, 1, rest)
+    assert published(spark, scratch) == PUBLISHED | {7: (6, 10.0, 8)}
+
+
+def test_trips_of_one_date_are_written_by_several_tasks(spark, scratch):
+    lookup = checked_lookup(golden.zones(spark))
+    rows = spark.createDataFrame([message(k, 1, k) for k in range(1, 401)], SCHEMA).repartition(4)
+    with_small_splits = {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "4k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in with_small_splits}
+    try:
+        for name, value in with_small_splits.items():
+            spark.conf.set(name, value)
+        corrections.apply_delivery(rows, 0, lookup, scratch)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    trips = spark.read.parquet(f"{scratch}/trips")
+    assert trips.count() == 400 and len(trips.inputFiles()) > 1
+
+
 def test_restart_reads_only_new_deliveries(spark, scratch):
     landing, out, checkpoint = (f"{scratch}/{x}" for x in ("landing", "out", "checkpoint"))
     for delivery in (1, 2, 3):
